@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from .operators import attendance as A
 from .operators import classes as C
+from .operators import lifecycle as L
 from .operators import members as M
 from .operators import passes as P
+from .operators import quality as Q
 
 
 def reference_sql() -> dict[str, str]:
@@ -55,4 +57,17 @@ def reference_sql() -> dict[str, str]:
         "instructor_weekly_load": C.INSTRUCTOR_WEEKLY_LOAD_SQL,
         "enrollment_no_shows": C.ENROLLMENT_NO_SHOWS_SQL,
         "session_roster": C.SESSION_ROSTER_SQL,
+        "expire_passes_at_instant": L.EXPIRE_PASSES_AT_INSTANT_SQL,
+        "nightly_pass_expiry": L.NIGHTLY_PASS_EXPIRY_SQL,
+        "recompute_pass_status": L.RECOMPUTE_PASS_STATUS_SQL,
+        "enforce_single_active_pass": L.ENFORCE_SINGLE_ACTIVE_PASS_SQL,
+        "member_deactivation_cascade": L.MEMBER_DEACTIVATION_CASCADE_SQL,
+        "enrollment_cancellation": L.ENROLLMENT_CANCELLATION_SQL,
+        "pass_activation": L.PASS_ACTIVATION_SQL,
+        "null_violations": Q.NULL_VIOLATIONS_SQL,
+        "unique_violations": Q.UNIQUE_VIOLATIONS_SQL,
+        "foreign_key_violations": Q.FOREIGN_KEY_VIOLATIONS_SQL,
+        "check_violations": Q.CHECK_VIOLATIONS_SQL,
+        "width_violations": Q.WIDTH_VIOLATIONS_SQL,
+        "data_quality_audit": Q.DATA_QUALITY_AUDIT_SQL,
     }
