@@ -13,6 +13,7 @@ from .operators import lifecycle as L
 from .operators import members as M
 from .operators import passes as P
 from .operators import quality as Q
+from .streaming import streams as ST
 
 
 def reference_sql() -> dict[str, str]:
@@ -70,4 +71,6 @@ def reference_sql() -> dict[str, str]:
         "check_violations": Q.CHECK_VIOLATIONS_SQL,
         "width_violations": Q.WIDTH_VIOLATIONS_SQL,
         "data_quality_audit": Q.DATA_QUALITY_AUDIT_SQL,
+        "stream_attendance": ST.STREAM_ATTENDANCE_SQL,
+        "stream_class_occupancy": ST.STREAM_CLASS_OCCUPANCY_SQL,
     }
