@@ -1,0 +1,211 @@
+"""Admission without a per-member task: one day at a time, over ranked attempts.
+
+The ordered fold in ``admission`` judges all of a member's attempts in one
+task. That is right for ordinary members, but the walk-in guest account can
+hold a large share of all attempts, so for batches where some member is that
+busy the same rules are evaluated here in a form that spreads every member
+over many tasks.
+
+Attempts are judged in effective-time order, so all attempts of one day come
+before those of the next, and days can be processed in sequence (a batch
+spans a handful of days). Within one day, with the pass state fixed as the
+day starts, a member's outcomes always have the same shape: the first ``A``
+attempts are accepted, each on a known pass, and every later attempt gets
+one terminal status. That shape follows from the member's candidate passes
+alone, in (end date, pass id) order:
+
+* a *consumable* pass takes a number of entries (its remaining uses, or one
+  entry where a same-day rule then blocks it) and the walk moves on;
+* the first *stopper* ends the walk: a used-up pass still active
+  (``NO_USES_LEFT``), a pass the same-day rule blocks (``ALREADY_USED_TODAY``
+  or ``DUPLICATE_DAY``), or an unlimited pass that takes every remaining
+  entry (``ACCEPTED``);
+* without a stopper, attempts beyond the consumables get ``NO_VALID_PASS``.
+
+Each step is a Spark aggregate, an equi-join, or a window over one member's
+*candidate passes* for the day. A member's attempts are never gathered in one
+task: their rank within the member is computed by range-partitioning them
+(a busy member spans many partitions), numbering them within each partition,
+and adding the counts of the partitions before. Accepted attempts then meet
+their pass through an equi-join on (member, rank) with one slot row per
+entry a consumable pass takes.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ..functions.expressions import date_lit, day_of
+
+ACCEPTED = "ACCEPTED"
+NO_VALID_PASS = "NO_VALID_PASS"
+NO_USES_LEFT = "NO_USES_LEFT"
+ALREADY_USED_TODAY = "ALREADY_USED_TODAY"
+DUPLICATE_DAY = "DUPLICATE_DAY"
+DAILY_TYPE_ID = 1
+
+
+def rank_within_member(attempts: DataFrame, partitions: int) -> tuple[DataFrame, DataFrame]:
+    """(attempt_id, member_id, rank) by (effective_at, attempt_id), and attempts per member.
+
+    A distributed rank: range partitions keep the ordering across partitions,
+    so a member spread over several of them gets its ranks from per-partition
+    numbering plus the counts of its earlier partitions (a table with at most
+    one row per member and partition).
+    """
+    chunked = (
+        attempts.select("attempt_id", "member_id", "effective_at")
+        .repartitionByRange(partitions, "member_id", "effective_at", "attempt_id")
+        .withColumn("chunk", F.spark_partition_id())
+    )
+    local = Window.partitionBy("chunk", "member_id").orderBy("effective_at", "attempt_id")
+    chunked = chunked.withColumn("local_rank", F.row_number().over(local)).checkpoint()
+    sizes = chunked.groupBy("chunk", "member_id").agg(F.count(F.lit(1)).alias("n_chunk"))
+    before = Window.partitionBy("member_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("offset", F.coalesce(F.sum("n_chunk").over(before), F.lit(0)))
+    ranked = chunked.join(offsets.select("chunk", "member_id", "offset"), ["chunk", "member_id"]).select(
+        "attempt_id", "member_id", (F.col("offset") + F.col("local_rank")).alias("rank")
+    )
+    counts = sizes.groupBy("member_id").agg(F.sum("n_chunk").alias("n_att"))
+    return ranked, counts
+
+
+def day_plan(state: DataFrame, marks: DataFrame, day: dt.date, scope: str, counts: DataFrame):
+    """For one day: per-member terminal outcome, entry slots, and uses consumed per pass."""
+    t = date_lit(day)
+    cands = state.where(F.col("active") & (F.col("start_date") <= t) & (F.col("end_date") >= t)).join(
+        counts.select("member_id"), "member_id", "left_semi"
+    )
+    today = marks.where(F.col("day") == t)
+    if scope == "member":
+        cands = cands.join(today.select("member_id", F.lit(True).alias("seen")), "member_id", "left")
+    else:
+        cands = cands.join(today.select("pass_id", F.lit(True).alias("seen")), "pass_id", "left")
+    seen = F.coalesce(F.col("seen"), F.lit(False))
+    order = F.struct("end_date", "pass_id")
+    first = cands.groupBy("member_id").agg(F.min(order).alias("first_key"))
+    c = cands.join(first, "member_id")
+    is_first = order == F.col("first_key")
+    limited = F.col("max_uses").isNotNull()
+    left = F.col("max_uses") - F.col("used_count")
+    used_up = limited & (left <= 0)
+    daily = F.col("type_id") == DAILY_TYPE_ID
+    if scope == "member":
+        kind = (
+            F.when(used_up, "stop")
+            .when(daily & (~is_first | seen), "stop")
+            .when(daily & limited & (left == 1), "cons")
+            .when(daily, "self")
+            .when(~limited, "stop")
+            .otherwise("cons")
+        )
+        stop_status = F.when(used_up, NO_USES_LEFT).when(daily, ALREADY_USED_TODAY).otherwise(ACCEPTED)
+        cap = F.when((F.col("kind") == "cons") & ~daily, left).when(F.col("kind").isin("cons", "self"), 1)
+    else:
+        kind = F.when(used_up, "stop").when(seen, "stop").when(~limited | (left > 1), "self").otherwise("cons")
+        stop_status = F.when(used_up, NO_USES_LEFT).when(daily, ALREADY_USED_TODAY).otherwise(DUPLICATE_DAY)
+        cap = F.when(F.col("kind").isin("cons", "self"), 1)
+    c = c.withColumn("kind", kind).withColumn("stop_status", stop_status).withColumn(
+        "cap", F.coalesce(cap, F.lit(0)).cast("long")
+    )
+    stopper = c.where(F.col("kind").isin("stop", "self")).groupBy("member_id").agg(
+        F.min(F.struct("end_date", "pass_id", "stop_status")).alias("stopper")
+    )
+    c = c.join(stopper, "member_id", "left")
+    within = F.col("stopper").isNull() | (
+        order <= F.struct(F.col("stopper.end_date").alias("end_date"), F.col("stopper.pass_id").alias("pass_id"))
+    )
+    cons = c.where(F.col("kind").isin("cons", "self") & within)
+    w = Window.partitionBy("member_id").orderBy("end_date", "pass_id").rowsBetween(Window.unboundedPreceding, -1)
+    cons = cons.withColumn("before", F.coalesce(F.sum("cap").over(w), F.lit(0))).join(counts, "member_id")
+    slots = cons.where(F.col("before") < F.col("n_att")).select(
+        "member_id",
+        F.col("pass_id").alias("slot_pass"),
+        F.explode(F.sequence(F.col("before") + 1, F.least(F.col("before") + F.col("cap"), F.col("n_att")))).alias(
+            "rank"
+        ),
+    )
+    consumed = cons.select(
+        "pass_id", F.greatest(F.lit(0), F.least(F.col("cap"), F.col("n_att") - F.col("before"))).alias("taken")
+    ).where(F.col("taken") > 0)
+    terminal = first.select("member_id").join(stopper, "member_id", "left").select(
+        "member_id",
+        F.coalesce(F.col("stopper.stop_status"), F.lit(NO_VALID_PASS)).alias("term_status"),
+        F.col("stopper.pass_id").alias("term_pass"),
+    )
+    return terminal, slots, consumed
+
+
+def judge_by_day(att: DataFrame, passes: DataFrame, check_ins: DataFrame, scope: str,
+                 partitions: int) -> DataFrame:
+    """The admission rules, one day at a time; same output rows as the fold."""
+    att = att.select("attempt_id", "member_id", "effective_at", "day").checkpoint()
+    days = [r["day"] for r in att.select("day").distinct().orderBy("day").collect()]
+    lo, hi = days[0], days[-1]
+    members = att.select("member_id").distinct()
+    state = (
+        passes.where(F.col("active") & (F.col("start_date") <= date_lit(hi)) & (F.col("end_date") >= date_lit(lo)))
+        .join(members, "member_id", "left_semi")
+        .select(
+            "pass_id", "member_id", "type_id", "start_date", "end_date", "max_uses", "used_count",
+            F.col("used_count").alias("used0"), F.lit(True).alias("active"),
+        )
+        .checkpoint()
+    )
+    lo_ts = F.to_timestamp_ntz(F.lit(lo.isoformat()))
+    hi_ts = F.to_timestamp_ntz(F.lit((hi + dt.timedelta(days=1)).isoformat()))
+    stored = check_ins.where((F.col("checked_in_at") >= lo_ts) & (F.col("checked_in_at") < hi_ts))
+    if scope == "member":
+        marks = stored.select("member_id", day_of("checked_in_at").alias("day")).distinct().join(
+            members, "member_id", "left_semi"
+        )
+    else:
+        marks = (
+            stored.where(F.col("pass_id").isNotNull())
+            .select("pass_id", day_of("checked_in_at").alias("day"))
+            .distinct()
+            .join(state.select("pass_id"), "pass_id", "left_semi")
+        )
+    marks = marks.checkpoint()
+    outcomes = None
+    for d in days:
+        ranked, counts = rank_within_member(att.where(F.col("day") == date_lit(d)), partitions)
+        counts = counts.checkpoint()
+        terminal, slots, consumed = day_plan(state, marks, d, scope, counts)
+        judged = (
+            ranked.join(terminal, "member_id", "left")
+            .join(slots, ["member_id", "rank"], "left")
+            .select(
+                "attempt_id",
+                F.coalesce("slot_pass", "term_pass").alias("pass_id"),
+                F.when(F.col("slot_pass").isNotNull(), F.lit(ACCEPTED))
+                .otherwise(F.coalesce("term_status", F.lit(NO_VALID_PASS)))
+                .alias("status"),
+            )
+            .checkpoint()
+        )
+        outcomes = judged if outcomes is None else outcomes.unionByName(judged)
+        limited = F.col("max_uses").isNotNull()
+        taken = F.coalesce(F.col("taken"), F.lit(0))
+        new_used = F.when(limited, F.col("used_count") + taken).otherwise(F.col("used_count"))
+        state = (
+            state.join(consumed, "pass_id", "left")
+            .select(
+                "pass_id", "member_id", "type_id", "start_date", "end_date", "max_uses",
+                new_used.cast("int").alias("used_count"), "used0",
+                (F.col("active") & ~(limited & (taken > 0) & (new_used >= F.col("max_uses")))).alias("active"),
+            )
+            .checkpoint()
+        )
+    o_rows = outcomes.select(
+        F.lit("O").alias("kind"), "attempt_id", "pass_id", "status",
+        F.lit(None).cast("int").alias("used_count"), F.lit(None).cast("boolean").alias("active"),
+    )
+    u_rows = state.where(F.col("used_count") != F.col("used0")).select(
+        F.lit("U").alias("kind"), F.lit(None).cast("long").alias("attempt_id"), "pass_id",
+        F.lit(None).cast("string").alias("status"), "used_count", "active",
+    )
+    return o_rows.unionByName(u_rows)
