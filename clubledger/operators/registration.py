@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import norm_key
+from ..sources.defaults import apply_defaults
 from ..sources.keys import max_key, min_key, new_keys
 
 MISSING_FIELD = "MISSING_FIELD"
@@ -145,14 +146,10 @@ def register_members(requests: DataFrame, members: DataFrame, persons: DataFrame
     new_persons = acc.where(F.col("existing_person_id").isNull()).select(
         "person_id", "national_id", "last_name", "first_name"
     )
-    new_members = acc.select(
-        F.col("new_member_id").alias("member_id"),
-        "person_id",
-        "email",
-        F.lit(True).alias("active"),
-        F.lit(None).cast("date").alias("birth_date"),
-        F.col("requested_at").alias("joined_at"),
-        F.lit(None).cast("string").alias("notes"),
+    new_members = apply_defaults(
+        acc.select(F.col("new_member_id").alias("member_id"), "person_id", "email",
+                   F.col("requested_at").alias("joined_at")),
+        "members", as_of,
     )
     outcomes = judged.join(
         acc.select("request_id", "new_member_id", F.col("existing_person_id").isNotNull().alias("person_reused")),
