@@ -160,10 +160,25 @@ LEFT JOIN a ON a.member_id = m.member_id AND a.month = months.month
 """
 
 
-def attendance_current_month(check_ins: DataFrame, members: DataFrame, persons: DataFrame, as_of=None) -> DataFrame:
+# Spanish month names, January to December, for ``locale='es'``.
+SPANISH_MONTHS = ("enero", "febrero", "marzo", "abril", "mayo", "junio", "julio", "agosto", "septiembre",
+                  "octubre", "noviembre", "diciembre")
+
+
+def month_period(year: int, month: int, locale: str = "en") -> str:
+    """Month name and year, such as ``June 2024`` (``locale='es'``: ``junio 2024``)."""
+    if locale == "en":
+        return dt.date(year, month, 1).strftime("%B %Y")
+    if locale == "es":
+        return f"{SPANISH_MONTHS[month - 1]} {year}"
+    raise ValueError(f"locale must be 'en' or 'es', got {locale!r}")
+
+
+def attendance_current_month(check_ins: DataFrame, members: DataFrame, persons: DataFrame, as_of=None,
+                             locale: str = "en") -> DataFrame:
     """Visits per member over the whole calendar month of ``as_of``, zeros included.
 
-    ``period`` is the English month name and year, such as ``June 2024``. The
+    ``period`` is the month name and year, such as ``June 2024``. The
     month is applied as a range so it is pushed to the scan (``month()`` and
     ``year()`` on the column would not be).
     """
@@ -175,7 +190,7 @@ def attendance_current_month(check_ins: DataFrame, members: DataFrame, persons:
         "member_id",
         "member_name",
         F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits"),
-        F.lit(lo.strftime("%B %Y")).alias("period"),
+        F.lit(month_period(lo.year, lo.month, locale)).alias("period"),
     )
 
 

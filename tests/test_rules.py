@@ -196,3 +196,37 @@ def test_audit_quarantines_exactly_the_offending_rows(spark, data_dir):
         pk = t.__getattr__(name).columns[0]
         assert {str(r[pk]) for r in bad.collect()} == keys
         assert bad.count() + good.count() == getattr(t, name).count()
+
+
+def test_resolve_pass_picks_earliest_ending_valid_pass(spark):
+    attempts = spark.createDataFrame([(1, 7, T(2024, 1, 15, 9), T(2024, 1, 15, 9)),
+                                      (2, 7, T(2024, 1, 25, 9), T(2024, 1, 25, 9)),
+                                      (3, 8, T(2024, 1, 15, 9), T(2024, 1, 15, 9))],
+                                     "attempt_id long, member_id long, attempted_at timestamp_ntz, received_at timestamp_ntz")
+    p = _passes(spark, [(10, 7, 2, D(2024, 1, 1), D(2024, 1, 20), 8, 0, True),
+                        (11, 7, 3, D(2024, 1, 1), D(2024, 1, 31), None, 0, True),
+                        (12, 7, 2, D(2024, 1, 1), D(2024, 1, 18), 8, 0, False)])
+    got = {r["attempt_id"]: r["pass_id"] for r in ADM.resolve_pass(attempts, p).collect()}
+    assert got == {1: 10, 2: 11, 3: None}
+
+
+def test_consume_uses_retires_at_the_limit(spark):
+    p = _passes(spark, [(10, 7, 2, D(2024, 1, 1), D(2024, 1, 20), 8, 7, True),
+                        (11, 7, 3, D(2024, 1, 1), D(2024, 1, 31), None, 0, True)])
+    acc = spark.createDataFrame([(10,), (11,), (11,)], "pass_id long")
+    got = {r["pass_id"]: (r["used_count"], r["active"]) for r in ADM.consume_uses(p, acc).collect()}
+    assert got == {10: (8, False), 11: (0, True)}
+
+
+def test_append_rows_gets_new_unique_keys(spark):
+    from clubledger.sources.keys import append_rows
+
+    table = spark.createDataFrame([(5, "a"), (9, "b")], "k long, v string")
+    rows = spark.createDataFrame([(100, "c"), (102, "d")], "req long, v string")
+    out = sorted(tuple(r) for r in append_rows(table, rows, "k", "req").collect())
+    assert out == [(5, "a"), (9, "b"), (10, "c"), (12, "d")]
+
+
+def test_month_names_in_spanish(spark):
+    assert A.month_period(2024, 6, "es") == "junio 2024"
+    assert A.month_period(2024, 6) == "June 2024"
