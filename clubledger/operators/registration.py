@@ -117,16 +117,20 @@ def resolve_registrations(requests: DataFrame, members: DataFrame, persons: Data
     return j.select("request_id", "nid_key", "email_key", status.alias("status"))
 
 
-def register_members(requests: DataFrame, members: DataFrame, persons: DataFrame, as_of=None
-                     ) -> tuple[DataFrame, DataFrame, DataFrame]:
+def register_members(requests: DataFrame, members: DataFrame, persons: DataFrame, as_of=None,
+                     strict: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply sign-ups. Returns (outcomes, new persons, new members).
 
     An accepted sign-up reuses an existing person holding that national id
     (such as an instructor who joins), else creates a person from the request.
     New members are active, with joined_at the request time and no birth date
-    or notes. Outcomes: request_id, status, person_reused, new_member_id.
+    or notes. Outcomes: request_id, status, person_reused, new_member_id. With
+    ``strict`` a batch holding any refused sign-up fails as a whole instead.
     """
+    from .lifecycle import fail_if_rejected
+
     judged = resolve_registrations(requests, members, persons)
+    fail_if_rejected(judged, strict)
     least = min_key(requests, "request_id")
     base_member = max_key(members, "member_id")
     base_person = max_key(persons, "person_id")

@@ -230,3 +230,25 @@ def test_append_rows_gets_new_unique_keys(spark):
 def test_month_names_in_spanish(spark):
     assert A.month_period(2024, 6, "es") == "junio 2024"
     assert A.month_period(2024, 6) == "June 2024"
+
+
+def test_strict_batches_fail_whole(spark):
+    members, _, types = _members_persons(spark)
+    reqs = spark.createDataFrame([(1, 999, 2, D(2024, 6, 16), D(2024, 7, 15), T(2024, 6, 15, 9))],
+                                 "request_id long, member_id long, type_id long, start_date date, end_date date, "
+                                 "requested_at timestamp_ntz")
+    p = _passes(spark, [(1, 7, 2, D(2024, 6, 1), D(2024, 6, 30), 8, 0, True)])
+    with pytest.raises(L.RejectedRequests):
+        L.activate_passes(p, reqs, members, types, strict=True)
+    outcomes, _ = L.activate_passes(p, reqs, members, types)
+    assert [r["status"] for r in outcomes.collect()] == ["MEMBER_NOT_ACTIVE"]
+
+
+def test_validate_pass_dates_splits_periods(spark):
+    rows = _passes(spark, [(1, 7, 2, D(2024, 1, 1), D(2024, 1, 2), 8, 0, True),
+                           (2, 7, 2, D(2024, 1, 2), D(2024, 1, 2), 8, 0, True),
+                           (3, 7, 2, D(2024, 1, 3), D(2024, 1, 2), 8, 0, True)])
+    ok, bad = L.validate_pass_dates(rows)
+    assert ([r["pass_id"] for r in ok.collect()], sorted(r["pass_id"] for r in bad.collect())) == ([1], [2, 3])
+    ok, bad = L.validate_pass_dates(rows, allow_same_day=True)
+    assert sorted(r["pass_id"] for r in ok.collect()) == [1, 2]
