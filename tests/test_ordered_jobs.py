@@ -50,6 +50,7 @@ def test_two_key_clash_does_not_block_a_later_request(spark):
 
 
 def test_registration_reuses_an_instructors_person(spark):
+    # a made-up sign-up whose national id belongs to a made-up instructor's person
     ts = dt.datetime(2024, 6, 15, 9)
     reqs = spark.createDataFrame([(1, "12345678 ", "L", "F", "new@mail.test", ts)], MEMBER_REQUESTS)
     persons = spark.createDataFrame([(5, "12345678", "L", "F")], PERSONS)
@@ -80,6 +81,7 @@ def test_activation_matches_model(spark, folder):
 
 
 def test_two_sales_for_one_member_leave_the_last_active(spark):
+    # made-up member and sales for the test
     ts = dt.datetime(2024, 6, 15, 9)
     passes = spark.createDataFrame([(1, 7, 3, dt.date(2024, 6, 1), dt.date(2024, 6, 30), None, 0, True)], PASSES)
     members = spark.createDataFrame([(7, 70, "a@mail.test", True, None, ts, None)], MEMBERS)

@@ -49,6 +49,7 @@ def _passes(spark, rows):
 
 
 def _members_persons(spark):
+    # made-up member, person and national id for the test
     members = spark.createDataFrame([(7, 70, "a@mail.test", True, None, T(2023, 1, 1), None)], MEMBERS)
     persons = spark.createDataFrame([(70, "12345678", "Last", "First")], PERSONS)
     types = spark.createDataFrame([(2, "Ocho", 30)], "type_id long, name string, price int").selectExpr(
@@ -157,6 +158,7 @@ def test_duplicate_rules_count_without_pairing(spark):
                                  (4, 8, None, T(2024, 1, 15, 18), T(2024, 1, 15, 18)),
                                  (5, 7, 11, T(2024, 1, 15, 18), T(2024, 1, 15, 18))], CHECK_INS)
     assert [r["check_in_id"] for r in ADM.duplicate_daily_check_ins(stored, new).collect()] == [3]
+    # made-up people sharing a national id, one in the old fixed-width form
     persons = spark.createDataFrame([(1, "11111111", "L", "F"), (2, "11111111 ", "L", "F")], PERSONS)
     members = spark.createDataFrame([(1, 1, "a@mail.test", True, None, T(2023, 1, 1), None)], MEMBERS)
     newm = spark.createDataFrame([(2, 2, "b@mail.test", True, None, T(2024, 1, 1), None)], MEMBERS)
