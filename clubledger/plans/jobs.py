@@ -18,7 +18,7 @@ from ..operators import registration as REG
 from ..session import new_run_dir, shared_dir
 from ..sources.keys import max_key, min_key
 from ..sources.schema import ALL_TABLES, STORED_TABLES
-from ..sources.snapshot import read_snapshot_table, write_and_read, write_snapshot, write_table
+from ..sources.snapshot import read_snapshot_table, write_and_read, write_many, write_snapshot, write_table
 from ..sources.tables import load_tables
 
 
@@ -134,10 +134,11 @@ def data_quality_audit(spark: SparkSession, path: str) -> DataFrame:
     run = _run(spark, "quality-audit")
     tables = {name: getattr(t, name) for name in STORED_TABLES}
     violations = write_and_read(spark, Q.data_quality_audit(tables), f"{run}/violations")
+    writes = []
     for name, df in tables.items():
         bad, good = Q.split_offending_rows(df, name, violations)
-        write_table(bad, f"{run}/quarantine/{name}")
-        write_table(good, f"{run}/clean/{name}")
+        writes += [(bad, f"{run}/quarantine/{name}", {}), (good, f"{run}/clean/{name}", {})]
+    write_many(writes)
     return violations
 
 
