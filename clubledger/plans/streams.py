@@ -67,9 +67,9 @@ def check_in_admission_stream(spark: SparkSession, path: str, run_dir: str | Non
     run = run_dir or _run(spark, "admission-stream")
     t = load_tables(spark, path)
     ST.run_admission_stream(spark, ST.read_stream(spark, path, "check_in_attempts"), run, t.passes, t.check_ins)
-    outcomes = ST.BatchLog(spark, f"{run}/sink").read("outcomes")
+    outcomes = ST.BatchLog(spark, f"{run}/sink").read_shared_table("outcomes")
     if outcomes is None:
         return spark.createDataFrame(
             [], "attempt_id long, member_id long, attempted_at timestamp_ntz, pass_id long, status string"
         )
-    return outcomes
+    return outcomes.select(*ST.OUTCOME_COLUMNS)

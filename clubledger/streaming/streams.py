@@ -112,10 +112,12 @@ def admission_batch_sink(spark: SparkSession, root: str, passes: DataFrame, chec
     """``foreachBatch`` function judging each micro-batch of turnstile attempts in arrival order.
 
     State is carried between micro-batches through the committed outputs of
-    earlier batches: the latest ``passes`` snapshot, every appended check-in
-    row, and every attempt id already judged (an attempt id seen again is not
-    judged again). A replayed micro-batch finds its commit marker and does
-    nothing.
+    earlier batches: the latest ``passes`` snapshot, the appended check-in
+    rows, the attempt ids already judged, and (in the commit marker) the
+    highest check-in id so far. A batch only reads what its own days need:
+    outcomes and appended check-ins are stored by day, and repeated rows of an
+    attempt are copies, so a repeat falls on the same day as the original. A
+    replayed micro-batch finds its commit marker and does nothing.
     """
     from ..operators import admission as ADM
     from ..sources.keys import max_key, min_key
@@ -127,32 +129,44 @@ def admission_batch_sink(spark: SparkSession, root: str, passes: DataFrame, chec
         if log.is_committed(batch_id):
             return
         attempt = log.new_attempt(batch_id)
+        fresh = ADM.effective_attempts(batch).select("attempt_id", "day").join(batch, "attempt_id")
+        days = [r["day"] for r in fresh.select("day").distinct().collect()]
         snapshots = log.paths("passes")
         current = spark.read.parquet(snapshots[-1]) if snapshots else passes
-        appended = log.read("check_ins_appended")
+        base = log.last_carry()
+        if base is None:
+            base = max_key(check_ins, "check_in_id")
         history = check_ins.select(*check_in_cols)
+        appended = log.read_shared_table("check_ins_appended")
         if appended is not None:
-            history = history.unionByName(appended.select(*check_in_cols))
-        judged_before = log.read("outcomes")
-        fresh = batch
+            history = history.unionByName(appended.where(F.col("day").isin(days)).select(*check_in_cols))
+        judged_before = log.read_shared_table("outcomes")
         if judged_before is not None:
-            fresh = batch.join(judged_before.select("attempt_id"), "attempt_id", "left_anti")
-        fresh = fresh.persist()
+            seen = judged_before.where(F.col("day").isin(days)).select("attempt_id")
+            fresh = fresh.join(seen, "attempt_id", "left_anti")
+        fresh = fresh.drop("day").persist()
         if not fresh.isEmpty():
             judged = ADM.judge_attempts(fresh, current, history, scope, order="arrival")
             judged.write.parquet(f"{attempt}/judged")
             judged = spark.read.parquet(f"{attempt}/judged")
-            ADM.admission_outcomes(judged, fresh).write.parquet(f"{attempt}/outcomes")
-            outcomes = spark.read.parquet(f"{attempt}/outcomes")
+            out_path = log.shared_table_path("outcomes", attempt)
+            ADM.admission_outcomes(judged, fresh).withColumn("day", F.to_date("attempted_at")).write.partitionBy(
+                "day").parquet(out_path)
+            outcomes = spark.read.parquet(out_path).drop("day")
             ADM.apply_pass_usage(current, judged).write.parquet(f"{attempt}/passes")
-            base, least = max_key(history, "check_in_id"), min_key(fresh, "attempt_id")
-            ADM.accepted_check_ins(outcomes, fresh, base, least).write.parquet(f"{attempt}/check_ins_appended")
+            new_rows = ADM.accepted_check_ins(outcomes, fresh, base, min_key(fresh, "attempt_id"))
+            new_path = log.shared_table_path("check_ins_appended", attempt)
+            new_rows.withColumn("day", F.to_date("checked_in_at")).write.partitionBy("day").parquet(new_path)
+            base = max(base, max_key(spark.read.parquet(new_path), "check_in_id"))
         fresh.unpersist()
-        log.commit(batch_id, attempt)
+        log.commit(batch_id, attempt, base)
 
     return sink, log
 
 
+OUTCOME_COLUMNS = ("attempt_id", "member_id", "attempted_at", "pass_id", "status")
+
+
 def run_admission_stream(spark: SparkSession, attempts: DataFrame, root: str, passes: DataFrame,
                          check_ins: DataFrame, scope: str = "member", trigger_once: bool = True):
     """Start (and with ``trigger_once`` drain) the admission stream; returns (query, log)."""
