@@ -22,13 +22,13 @@ alone, in (end date, pass id) order:
   entry (``ACCEPTED``);
 * without a stopper, attempts beyond the consumables get ``NO_VALID_PASS``.
 
-Each step is a Spark aggregate, an equi-join, or a window over one member's
-*candidate passes* for the day. A member's attempts are never gathered in one
-task: their rank within the member is computed by range-partitioning them
-(a busy member spans many partitions), numbering them within each partition,
-and adding the counts of the partitions before. Accepted attempts then meet
-their pass through an equi-join on (member, rank) with one slot row per
-entry a consumable pass takes.
+Each step is a Spark aggregate or an equi-join; nothing gathers one member
+in one task. Ranks of a member's attempts, and running totals of the entries
+its passes take, come from a distributed running total: rows are
+range-partitioned (a busy member spans many partitions), summed within each
+partition, and offset by the sums of the partitions before. Accepted attempts
+then meet their pass through an equi-join on (member, rank) with one slot row
+per entry a consumable pass takes.
 """
 
 from __future__ import annotations
@@ -48,32 +48,44 @@ DUPLICATE_DAY = "DUPLICATE_DAY"
 DAILY_TYPE_ID = 1
 
 
-def rank_within_member(attempts: DataFrame, partitions: int) -> tuple[DataFrame, DataFrame]:
-    """(attempt_id, member_id, rank) by (effective_at, attempt_id), and attempts per member.
+def running_total(df: DataFrame, key: str, order: list[str], value: F.Column, partitions: int,
+                  name: str) -> tuple[DataFrame, DataFrame]:
+    """Inclusive running total of ``value`` per ``key`` in ``order``, and each key's total.
 
-    A distributed rank: range partitions keep the ordering across partitions,
-    so a member spread over several of them gets its ranks from per-partition
-    numbering plus the counts of its earlier partitions (a table with at most
-    one row per member and partition).
+    Computed without gathering a key in one task: range partitions keep the
+    ordering across partitions, so a key spread over several of them gets its
+    totals from per-partition running sums plus the sums of its earlier
+    partitions (a table with at most one row per key and partition).
     """
     chunked = (
-        attempts.select("attempt_id", "member_id", "effective_at")
-        .repartitionByRange(partitions, "member_id", "effective_at", "attempt_id")
-        .withColumn("chunk", F.spark_partition_id())
+        df.withColumn("__v", value)
+        .repartitionByRange(partitions, key, *order)
+        .withColumn("__chunk", F.spark_partition_id())
+    )
+    local = Window.partitionBy("__chunk", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    chunked = chunked.withColumn("__local", F.sum("__v").over(local)).checkpoint()
+    sizes = chunked.groupBy("__chunk", key).agg(F.sum("__v").alias("__part"))
+    before = Window.partitionBy(key).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__part").over(before), F.lit(0)))
+    out = (
+        chunked.join(offsets.select("__chunk", key, "__offset"), ["__chunk", key])
+        .withColumn(name, (F.col("__offset") + F.col("__local")).cast("long"))
+        .drop("__chunk", "__local", "__offset", "__v")
     )
-    local = Window.partitionBy("chunk", "member_id").orderBy("effective_at", "attempt_id")
-    chunked = chunked.withColumn("local_rank", F.row_number().over(local)).checkpoint()
-    sizes = chunked.groupBy("chunk", "member_id").agg(F.count(F.lit(1)).alias("n_chunk"))
-    before = Window.partitionBy("member_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("offset", F.coalesce(F.sum("n_chunk").over(before), F.lit(0)))
-    ranked = chunked.join(offsets.select("chunk", "member_id", "offset"), ["chunk", "member_id"]).select(
-        "attempt_id", "member_id", (F.col("offset") + F.col("local_rank")).alias("rank")
+    totals = sizes.groupBy(key).agg(F.sum("__part").cast("long").alias(f"{name}_total"))
+    return out, totals
+
+
+def rank_within_member(attempts: DataFrame, partitions: int) -> tuple[DataFrame, DataFrame]:
+    """(attempt_id, member_id, rank) by (effective_at, attempt_id), and attempts per member (``n_att``)."""
+    ranked, totals = running_total(
+        attempts.select("attempt_id", "member_id", "effective_at"), "member_id", ["effective_at", "attempt_id"],
+        F.lit(1), partitions, "rank",
     )
-    counts = sizes.groupBy("member_id").agg(F.sum("n_chunk").alias("n_att"))
-    return ranked, counts
+    return ranked.select("attempt_id", "member_id", "rank"), totals.withColumnRenamed("rank_total", "n_att")
 
 
-def day_plan(state: DataFrame, marks: DataFrame, day: dt.date, scope: str, counts: DataFrame):
+def day_plan(state: DataFrame, marks: DataFrame, day: dt.date, scope: str, counts: DataFrame, partitions: int):
     """For one day: per-member terminal outcome, entry slots, and uses consumed per pass."""
     t = date_lit(day)
     cands = state.where(F.col("active") & (F.col("start_date") <= t) & (F.col("end_date") >= t)).join(
@@ -118,9 +130,11 @@ def day_plan(state: DataFrame, marks: DataFrame, day: dt.date, scope: str, count
     within = F.col("stopper").isNull() | (
         order <= F.struct(F.col("stopper.end_date").alias("end_date"), F.col("stopper.pass_id").alias("pass_id"))
     )
-    cons = c.where(F.col("kind").isin("cons", "self") & within)
-    w = Window.partitionBy("member_id").orderBy("end_date", "pass_id").rowsBetween(Window.unboundedPreceding, -1)
-    cons = cons.withColumn("before", F.coalesce(F.sum("cap").over(w), F.lit(0))).join(counts, "member_id")
+    cons = c.where(F.col("kind").isin("cons", "self") & within).select(
+        "member_id", "pass_id", "end_date", "cap"
+    )
+    cons, _ = running_total(cons, "member_id", ["end_date", "pass_id"], F.col("cap"), partitions, "upto")
+    cons = cons.withColumn("before", F.col("upto") - F.col("cap")).join(counts, "member_id")
     slots = cons.where(F.col("before") < F.col("n_att")).select(
         "member_id",
         F.col("pass_id").alias("slot_pass"),
@@ -174,7 +188,7 @@ def judge_by_day(att: DataFrame, passes: DataFrame, check_ins: DataFrame, scope:
     for d in days:
         ranked, counts = rank_within_member(att.where(F.col("day") == date_lit(d)), partitions)
         counts = counts.checkpoint()
-        terminal, slots, consumed = day_plan(state, marks, d, scope, counts)
+        terminal, slots, consumed = day_plan(state, marks, d, scope, counts, partitions)
         judged = (
             ranked.join(terminal, "member_id", "left")
             .join(slots, ["member_id", "rank"], "left")
