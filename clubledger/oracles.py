@@ -60,6 +60,7 @@ def reference_sql() -> dict[str, str]:
         "session_roster": C.SESSION_ROSTER_SQL,
         "expire_passes_at_instant": L.EXPIRE_PASSES_AT_INSTANT_SQL,
         "nightly_pass_expiry": L.NIGHTLY_PASS_EXPIRY_SQL,
+        "nightly_expiry_history": L.NIGHTLY_EXPIRY_HISTORY_SQL,
         "recompute_pass_status": L.RECOMPUTE_PASS_STATUS_SQL,
         "enforce_single_active_pass": L.ENFORCE_SINGLE_ACTIVE_PASS_SQL,
         "member_deactivation_cascade": L.MEMBER_DEACTIVATION_CASCADE_SQL,

@@ -48,6 +48,22 @@ def check_in_admission(spark: SparkSession, path: str, scope: str = "member", or
     return outcomes
 
 
+def admission_daily_duplicates(spark: SparkSession, path: str, scope: str = "member") -> DataFrame:
+    """New check-ins of an admission run that share a pass and a day with another check-in.
+
+    Under the per-member daily rule a pass may be used more than once a day;
+    this lists the entries the one-entry-per-pass-per-day rule would have
+    refused, checked against stored and newly appended check-ins together.
+    """
+    t = load_tables(spark, path)
+    run = _run(spark, f"admission-duplicates-{scope}")
+    check_in_admission(spark, path, scope, run_dir=run)
+    new_rows = spark.read.parquet(f"{run}/check_ins_appended")
+    return ADM.duplicate_daily_check_ins(t.check_ins, new_rows).select(
+        "check_in_id", "member_id", "pass_id", "checked_in_at", "same_day"
+    )
+
+
 def check_in_admission_by_member(spark: SparkSession, path: str) -> DataFrame:
     return check_in_admission(spark, path, "member")
 
@@ -82,13 +98,23 @@ def member_registration(spark: SparkSession, path: str, as_of=None) -> DataFrame
     return outcomes
 
 
-def nightly_pass_expiry(spark: SparkSession, path: str, as_of=None) -> DataFrame:
-    """Retire passes whose last day is before today; records a VENCER row per expiry."""
+def _nightly_expiry(spark: SparkSession, path: str, as_of=None) -> tuple[DataFrame, str]:
     t = load_tables(spark, path)
     run = _run(spark, "nightly-expiry")
     after = write_and_read(spark, L.expire_passes(t.passes, as_of, "date"), f"{run}/passes")
     write_table(L.pass_history(t.passes, after, as_of, 0, min_key(t.passes, "pass_id")), f"{run}/pass_history")
-    return after
+    return after, run
+
+
+def nightly_pass_expiry(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    """Retire passes whose last day is before today; records a VENCER row per expiry."""
+    return _nightly_expiry(spark, path, as_of)[0]
+
+
+def nightly_expiry_history(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    """The audit rows the nightly expiry appends: one VENCER row per retired pass, with its new values."""
+    _, run = _nightly_expiry(spark, path, as_of)
+    return spark.read.parquet(f"{run}/pass_history")
 
 
 def expire_passes_at_instant(spark: SparkSession, path: str, as_of=None) -> DataFrame:
