@@ -41,10 +41,12 @@ def check_in_admission(spark: SparkSession, path: str, scope: str = "member", or
     judged = write_and_read(spark, ADM.judge_attempts(t.check_in_attempts, t.passes, t.check_ins, scope, order),
                             f"{run}/judged")
     outcomes = write_and_read(spark, ADM.admission_outcomes(judged, t.check_in_attempts), f"{run}/outcomes")
-    write_table(ADM.apply_pass_usage(t.passes, judged), f"{run}/passes")
     base = max_key(t.check_ins, "check_in_id")
     least = min_key(t.check_in_attempts, "attempt_id")
-    write_table(ADM.accepted_check_ins(outcomes, t.check_in_attempts, base, least), f"{run}/check_ins_appended")
+    write_many([
+        (ADM.apply_pass_usage(t.passes, judged), f"{run}/passes", {}),
+        (ADM.accepted_check_ins(outcomes, t.check_in_attempts, base, least), f"{run}/check_ins_appended", {}),
+    ])
     return outcomes
 
 
@@ -83,8 +85,11 @@ def pass_activation(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     run = _run(spark, "pass-activation")
     outcomes, after = L.activate_passes(t.passes, t.pass_requests, t.members, t.pass_types, as_of)
     after = write_and_read(spark, after, f"{run}/passes")
-    write_table(L.pass_history(t.passes, after, as_of, 0, min_key(t.passes, "pass_id")), f"{run}/pass_history")
-    return write_and_read(spark, outcomes, f"{run}/outcomes")
+    write_many([
+        (L.pass_history(t.passes, after, as_of, 0, min_key(t.passes, "pass_id")), f"{run}/pass_history", {}),
+        (outcomes, f"{run}/outcomes", {}),
+    ])
+    return spark.read.parquet(f"{run}/outcomes")
 
 
 def member_registration(spark: SparkSession, path: str, as_of=None) -> DataFrame:
@@ -93,8 +98,7 @@ def member_registration(spark: SparkSession, path: str, as_of=None) -> DataFrame
     run = _run(spark, "member-registration")
     outcomes, new_persons, new_members = REG.register_members(t.member_requests, t.members, t.persons, as_of)
     outcomes = write_and_read(spark, outcomes, f"{run}/outcomes")
-    write_table(new_persons, f"{run}/persons_appended")
-    write_table(new_members, f"{run}/members_appended")
+    write_many([(new_persons, f"{run}/persons_appended", {}), (new_members, f"{run}/members_appended", {})])
     return outcomes
 
 
@@ -146,8 +150,8 @@ def enrollment_cancellation(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     run = _run(spark, "enrollment-cancellation")
     kept, sessions = L.cancel_enrollments(t.enrollments, t.class_sessions)
-    write_table(kept, f"{run}/enrollments")
-    return write_and_read(spark, sessions, f"{run}/class_sessions")
+    write_many([(kept, f"{run}/enrollments", {}), (sessions, f"{run}/class_sessions", {})])
+    return spark.read.parquet(f"{run}/class_sessions")
 
 
 def data_quality_audit(spark: SparkSession, path: str) -> DataFrame:
