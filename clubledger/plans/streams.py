@@ -33,10 +33,22 @@ def stream_daily_dedup(spark: SparkSession, path: str, run_dir: str | None = Non
     return spark.read.parquet(f"{run}/kept")
 
 
+# Lateness allowance of the check-in feed on checked_in_at.
+ATTENDANCE_ALLOWANCE_DAYS = 4
+
+
 def stream_attendance(spark: SparkSession, path: str, run_dir: str | None = None) -> DataFrame:
-    """Per-member daily visits, first and last entry, from the check-in stream."""
+    """Per-member daily visits, first and last entry, from the check-in stream.
+
+    Closed days (past the lateness allowance) are also emitted once each to the
+    run's ``closed`` outputs; the result is the latest value of every
+    (member, day), closed or not.
+    """
     run = run_dir or _run(spark, "stream-attendance")
-    ST.run_update_sink(ST.attendance_stream(ST.read_stream(spark, path, "check_ins")), run)
+    ST.run_update_sink(
+        ST.attendance_stream(ST.read_stream(spark, path, "check_ins"), ATTENDANCE_ALLOWANCE_DAYS), run,
+        closing=(["member_id", "day"], ["visits", "first_visit", "last_visit"], ATTENDANCE_ALLOWANCE_DAYS),
+    )
     updates = ST.BatchLog(spark, f"{run}/sink").read("updates")
     if updates is None:
         return spark.createDataFrame(

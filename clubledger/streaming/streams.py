@@ -73,12 +73,17 @@ def class_occupancy_stream(enrollments: DataFrame, allowance_days: int = 30) ->
     )
 
 
-def run_update_sink(stream: DataFrame, root: str, transform=None, trigger_once: bool = True):
+def run_update_sink(stream: DataFrame, root: str, transform=None, trigger_once: bool = True,
+                    closing: tuple[list[str], list[str], int] | None = None):
     """Run an update-mode stream into a committed per-batch folder log under ``root``.
 
     Each micro-batch's changed rows (the full current aggregate of each changed
     key) go to ``updates`` with the batch id; a batch already committed is
-    skipped. Returns the finished query.
+    skipped. With ``closing = (keys, values, allowance_days)`` (keys include a
+    ``day`` column), a day is closed once the latest day seen is more than the
+    allowance plus one day past it, and every key of a newly closed day is
+    written once, with its final values, to that batch's ``closed`` output.
+    The latest day seen travels in the commit marker. Returns the query.
     """
     spark = stream.sparkSession
     log = BatchLog(spark, f"{root}/sink")
@@ -89,7 +94,26 @@ def run_update_sink(stream: DataFrame, root: str, transform=None, trigger_once:
         attempt = log.new_attempt(batch_id)
         out = transform(batch) if transform else batch
         out.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(f"{attempt}/updates")
-        log.commit(batch_id, attempt)
+        carry = None
+        if closing is not None:
+            keys, values, allowance_days = closing
+            before = log.last_carry()
+            written = spark.read.parquet(f"{attempt}/updates")
+            newest = written.agg(F.max(F.datediff("day", F.lit("1970-01-01").cast("date")))).first()[0]
+            seen = max(x for x in (before, newest) if x is not None) if (before, newest) != (None, None) else None
+            if seen is not None:
+                closed_through = seen - allowance_days - 1
+                closed_before = before - allowance_days - 1 if before is not None else None
+                if closed_before is None or closed_through > closed_before:
+                    earlier = log.read("updates")
+                    updates = written if earlier is None else earlier.unionByName(written)
+                    day_no = F.datediff("day", F.lit("1970-01-01").cast("date"))
+                    newly = day_no <= closed_through
+                    if closed_before is not None:
+                        newly = newly & (day_no > closed_before)
+                    latest_per_key(updates.where(newly), keys, values).write.parquet(f"{attempt}/closed")
+            carry = seen
+        log.commit(batch_id, attempt, carry)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint").foreachBatch(
         sink
