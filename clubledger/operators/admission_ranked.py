@@ -156,6 +156,9 @@ def day_plan(state: DataFrame, marks: DataFrame, day: dt.date, scope: str, count
 def judge_by_day(att: DataFrame, passes: DataFrame, check_ins: DataFrame, scope: str,
                  partitions: int) -> DataFrame:
     """The admission rules, one day at a time; same output rows as the fold."""
+    from ..session import shared_dir
+
+    shared_dir(att.sparkSession)
     att = att.select("attempt_id", "member_id", "effective_at", "day").checkpoint()
     days = [r["day"] for r in att.select("day").distinct().orderBy("day").collect()]
     lo, hi = days[0], days[-1]

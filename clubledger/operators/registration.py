@@ -37,6 +37,9 @@ def _order(prefix: str = "") -> F.Column:
 def resolve_registrations(requests: DataFrame, members: DataFrame, persons: DataFrame,
                           max_rounds: int | None = None) -> DataFrame:
     """Status of every sign-up: request_id, status, plus the two comparison keys."""
+    from ..session import shared_dir
+
+    shared_dir(requests.sparkSession)
     r = requests.select(
         "request_id", "requested_at", *_FIELDS,
         norm_key("national_id").alias("nid_key"), norm_key("email").alias("email_key"),
