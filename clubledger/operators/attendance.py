@@ -319,19 +319,16 @@ WHERE CAST(c.checked_in_at AS DATE) < p.start_date OR CAST(c.checked_in_at AS DA
 def repeated_daily_check_ins(check_ins: DataFrame) -> DataFrame:
     """Stored check-ins sharing a pass and a day with another check-in.
 
-    The windowed count is partitioned by (pass, day), a naturally small group,
-    which avoids the pair blow-up of a self join.
+    Group sizes come from an aggregate per (pass, day), which combines
+    map-side however large a group is, and are joined back to the rows of the
+    crowded groups only; no check-ins are paired.
     """
     ci = distinct_rows(
         check_ins.select("check_in_id", "pass_id", "checked_in_at").where(F.col("pass_id").isNotNull()),
         "check_in_id",
-    ).withColumn("day", day_of("checked_in_at"))
-    w = Window.partitionBy("pass_id", "day")
-    return (
-        ci.withColumn("same_day", F.count(F.lit(1)).over(w))
-        .where(F.col("same_day") >= 2)
-        .select("check_in_id", "pass_id", "day", "same_day")
-    )
+    ).select("check_in_id", "pass_id", day_of("checked_in_at").alias("day"))
+    crowded = ci.groupBy("pass_id", "day").agg(F.count(F.lit(1)).alias("same_day")).where(F.col("same_day") >= 2)
+    return ci.join(crowded, ["pass_id", "day"], "inner").select("check_in_id", "pass_id", "day", "same_day")
 
 
 REPEATED_DAILY_CHECK_INS_SQL = """
