@@ -66,6 +66,7 @@ def reference_sql() -> dict[str, str]:
         "member_deactivation_cascade": L.MEMBER_DEACTIVATION_CASCADE_SQL,
         "enrollment_cancellation": L.ENROLLMENT_CANCELLATION_SQL,
         "pass_activation": L.PASS_ACTIVATION_SQL,
+        "pass_activation_history": L.PASS_ACTIVATION_HISTORY_SQL,
         "null_violations": Q.NULL_VIOLATIONS_SQL,
         "unique_violations": Q.UNIQUE_VIOLATIONS_SQL,
         "foreign_key_violations": Q.FOREIGN_KEY_VIOLATIONS_SQL,

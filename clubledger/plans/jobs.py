@@ -81,6 +81,16 @@ def admission_daily_summary(spark: SparkSession, path: str) -> DataFrame:
 
 def pass_activation(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     """Apply the week's pass sales; writes the passes snapshot and its history."""
+    return _pass_activation(spark, path, as_of)[0]
+
+
+def pass_activation_history(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    """The audit rows the pass sales append: INSERT per new pass, VENCER per expiry, UPDATE otherwise."""
+    _, run = _pass_activation(spark, path, as_of)
+    return spark.read.parquet(f"{run}/pass_history")
+
+
+def _pass_activation(spark: SparkSession, path: str, as_of=None) -> tuple[DataFrame, str]:
     t = load_tables(spark, path)
     run = _run(spark, "pass-activation")
     outcomes, after = L.activate_passes(t.passes, t.pass_requests, t.members, t.pass_types, as_of)
@@ -89,7 +99,7 @@ def pass_activation(spark: SparkSession, path: str, as_of=None) -> DataFrame:
         (L.pass_history(t.passes, after, as_of, 0, min_key(t.passes, "pass_id")), f"{run}/pass_history", {}),
         (outcomes, f"{run}/outcomes", {}),
     ])
-    return spark.read.parquet(f"{run}/outcomes")
+    return spark.read.parquet(f"{run}/outcomes"), run
 
 
 def member_registration(spark: SparkSession, path: str, as_of=None) -> DataFrame:
