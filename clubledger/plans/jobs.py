@@ -67,10 +67,12 @@ def admission_daily_duplicates(spark: SparkSession, path: str, scope: str = "mem
 
 
 def check_in_admission_by_member(spark: SparkSession, path: str) -> DataFrame:
+    """Admit or refuse every turnstile attempt; a daily pass admits a member once a day."""
     return check_in_admission(spark, path, "member")
 
 
 def check_in_admission_by_pass(spark: SparkSession, path: str) -> DataFrame:
+    """Admit or refuse every turnstile attempt; every pass admits once a day."""
     return check_in_admission(spark, path, "pass")
 
 
@@ -132,6 +134,7 @@ def nightly_expiry_history(spark: SparkSession, path: str, as_of=None) -> DataFr
 
 
 def expire_passes_at_instant(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    """Retire passes whose end date's midnight is before the ``as_of`` instant."""
     return L.expire_passes(load_tables(spark, path).passes, as_of, "instant")
 
 
