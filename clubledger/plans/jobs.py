@@ -104,13 +104,18 @@ def _pass_activation(spark: SparkSession, path: str, as_of=None) -> tuple[DataFr
     return spark.read.parquet(f"{run}/outcomes"), run
 
 
-def member_registration(spark: SparkSession, path: str, as_of=None) -> DataFrame:
-    """Apply the week's sign-ups; writes the new persons and members as appended folders."""
+def member_registration(spark: SparkSession, path: str, as_of=None, run_dir: str | None = None) -> DataFrame:
+    """Apply the week's sign-ups; writes new persons and members snapshots (and the appended rows alone)."""
     t = load_tables(spark, path)
-    run = _run(spark, "member-registration")
+    run = run_dir or _run(spark, "member-registration")
     outcomes, new_persons, new_members = REG.register_members(t.member_requests, t.members, t.persons, as_of)
     outcomes = write_and_read(spark, outcomes, f"{run}/outcomes")
-    write_many([(new_persons, f"{run}/persons_appended", {}), (new_members, f"{run}/members_appended", {})])
+    new_persons = write_and_read(spark, new_persons, f"{run}/persons_appended")
+    new_members = write_and_read(spark, new_members, f"{run}/members_appended")
+    write_many([
+        (t.persons.unionByName(new_persons.select(*t.persons.columns)), f"{run}/persons", {}),
+        (t.members.unionByName(new_members.select(*t.members.columns)), f"{run}/members", {}),
+    ])
     return outcomes
 
 

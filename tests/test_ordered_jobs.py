@@ -100,3 +100,22 @@ def test_two_sales_for_one_member_leave_the_last_active(spark):
     assert rows[1] == (None, False)
     assert rows[new[10]] == (8, False)
     assert rows[new[11]] == (1, True)
+
+
+def test_registration_job_writes_snapshots_with_the_new_rows(spark, data_dir, tmp_path):
+    from clubledger.plans import jobs
+
+    folder = os.path.join(data_dir, "sf0.01")
+    run = str(tmp_path / "run")
+    outcomes = jobs.member_registration(spark, folder, run_dir=run)
+    t = load_tables(spark, folder)
+    accepted = outcomes.where("status = 'ACCEPTED'").count()
+    members = spark.read.parquet(f"{run}/members")
+    persons = spark.read.parquet(f"{run}/persons")
+    assert members.count() == t.members.count() + accepted
+    assert members.select("member_id").distinct().count() == members.count()
+    created = outcomes.where("status = 'ACCEPTED' AND NOT person_reused").count()
+    assert persons.count() == t.persons.count() + created
+    new = members.join(t.members.select("member_id"), "member_id", "left_anti")
+    assert new.where("active AND birth_date IS NULL AND notes IS NULL").count() == accepted
+    assert new.join(persons, "person_id", "left_anti").count() == 0
