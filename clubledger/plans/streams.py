@@ -67,11 +67,13 @@ def stream_class_occupancy(spark: SparkSession, path: str, run_dir: str | None =
             "session_id", "capacity", "enrolled", (F.col("enrolled") >= F.col("capacity")).alias("full")
         )
 
-    ST.run_update_sink(ST.class_occupancy_stream(ST.read_stream(spark, path, "enrollments")), run, with_capacity)
-    updates = ST.BatchLog(spark, f"{run}/sink").read("updates")
-    if updates is None:
+    values = ["capacity", "enrolled", "full"]
+    ST.run_update_sink(ST.class_occupancy_stream(ST.read_stream(spark, path, "enrollments")), run, with_capacity,
+                       keep_latest=(["session_id"], values))
+    latest = ST.BatchLog(spark, f"{run}/sink").paths("latest")
+    if not latest:
         return spark.createDataFrame([], "session_id long, capacity int, enrolled long, full boolean")
-    return ST.latest_per_key(updates, ["session_id"], ["capacity", "enrolled", "full"])
+    return spark.read.parquet(latest[-1]).select("session_id", *values)
 
 
 def check_in_admission_stream(spark: SparkSession, path: str, run_dir: str | None = None) -> DataFrame:

@@ -74,7 +74,8 @@ def class_occupancy_stream(enrollments: DataFrame, allowance_days: int = 30) ->
 
 
 def run_update_sink(stream: DataFrame, root: str, transform=None, trigger_once: bool = True,
-                    closing: tuple[list[str], list[str], int] | None = None):
+                    closing: tuple[list[str], list[str], int] | None = None,
+                    keep_latest: tuple[list[str], list[str]] | None = None):
     """Run an update-mode stream into a committed per-batch folder log under ``root``.
 
     Each micro-batch's changed rows (the full current aggregate of each changed
@@ -83,7 +84,10 @@ def run_update_sink(stream: DataFrame, root: str, transform=None, trigger_once:
     ``day`` column), a day is closed once the latest day seen is more than the
     allowance plus one day past it, and every key of a newly closed day is
     written once, with its final values, to that batch's ``closed`` output.
-    The latest day seen travels in the commit marker. Returns the query.
+    The latest day seen travels in the commit marker. With ``keep_latest =
+    (keys, values)`` each batch also writes ``latest``, the current value of
+    every key: the previous batch's ``latest`` merged with this batch's
+    changes (for bounded key sets, such as sessions). Returns the query.
     """
     spark = stream.sparkSession
     log = BatchLog(spark, f"{root}/sink")
@@ -94,6 +98,18 @@ def run_update_sink(stream: DataFrame, root: str, transform=None, trigger_once:
         attempt = log.new_attempt(batch_id)
         out = transform(batch) if transform else batch
         out.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(f"{attempt}/updates")
+        if keep_latest is not None:
+            keys, values = keep_latest
+            written = spark.read.parquet(f"{attempt}/updates").select(*keys, *values, "batch_id")
+            previous = log.paths("latest")
+            merged = written
+            if previous:
+                merged = spark.read.parquet(previous[-1]).select(*keys, *values, "batch_id").unionByName(written)
+            latest = merged.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("v"))
+            current = latest.select(
+                *keys, *[F.col(f"v.{c}").alias(c) for c in values], F.col("v.batch_id").alias("batch_id")
+            )
+            current.write.parquet(f"{attempt}/latest")
         carry = None
         if closing is not None:
             keys, values, allowance_days = closing
