@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import member_name, status_is
+from ..functions.expressions import member_name, status_is, ts_lit
 from ..sources.tables import distinct_rows
 
 
@@ -30,8 +30,6 @@ def check_ins_between(check_ins: DataFrame, lo: dt.datetime | None = None, hi: d
     The range is applied before deduplication so that it reaches the Parquet
     scan as a pushed filter.
     """
-    from ..functions.expressions import ts_lit
-
     df = check_ins.select(*columns)
     if lo is not None:
         df = df.where(F.col("checked_in_at") >= ts_lit(lo))
