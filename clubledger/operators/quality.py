@@ -168,7 +168,11 @@ def width_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def data_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every declared rule over the stored tables, as one violation list."""
+    """Every declared rule over the stored tables, as one violation list.
+
+    Each rule family is already distinct and the families' rule names never
+    overlap, so their union needs no further deduplication shuffle.
+    """
     parts = [
         null_violations(tables),
         unique_violations(tables),
@@ -176,7 +180,7 @@ def data_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:
         check_violations(tables),
         width_violations(tables),
     ]
-    return reduce(DataFrame.unionByName, parts).distinct()
+    return reduce(DataFrame.unionByName, parts)
 
 
 def split_offending_rows(df: DataFrame, table: str, violations: DataFrame) -> tuple[DataFrame, DataFrame]:
