@@ -13,6 +13,7 @@ from .common import written
 
 #: Labelled documents that a classifier is fitted on, at most.
 SAMPLE_DOCUMENTS = 20_000
+ITERATIONS = 25
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -41,7 +42,8 @@ def fit_logistic(rows: DataFrame, terms: list[Column], penalty: float, lasso: fl
     if not terms or min(shares) <= 1:
         return F.lit(shares[1] / sum(shares))
     features = array_to_vector(F.array(*(t.cast("double") for t in terms)))
-    model = LogisticRegression(regParam=penalty, elasticNetParam=lasso, weightCol="weight", standardization=False).fit(
+    model = LogisticRegression(regParam=penalty, elasticNetParam=lasso, weightCol="weight", standardization=False,
+                               maxIter=ITERATIONS, tol=1e-4).fit(
         rows.select(features.alias("features"), "label", "weight"))
     total = F.lit(float(model.intercept))
     for weight, term in zip(model.coefficients.toArray().tolist(), terms):

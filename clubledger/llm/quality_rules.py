@@ -19,7 +19,7 @@ from .common import read, written
 from .labelled import fit_logistic, in_fold, labelled_sample
 
 STATISTICS = ("n_words", "word_length", "symbols", "bars", "shouts", "capitals", "digits", "variety")
-TREES, DEPTH, PENALTY = 30, 3, 0.0005
+TREES, DEPTH, PENALTY = 20, 3, 0.0005
 CONDITION = re.compile(r"( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)")
 
 
