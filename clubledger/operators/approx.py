@@ -63,5 +63,5 @@ def approx_top_visitors(check_ins: DataFrame, share: float = 0.0015) -> DataFram
     """
     ci = distinct_rows(check_ins.select("check_in_id", "member_id"), "check_in_id")
     per = ci.groupBy("member_id").agg(F.count(F.lit(1)).alias("visits_est"))
-    total = check_ins.agg(F.count_distinct("check_in_id").alias("n")).first()["n"]
-    return per.where(F.col("visits_est") >= F.lit(float(total) * share)).select("member_id", "visits_est")
+    total = per.agg(F.sum("visits_est").cast("double")).scalar()
+    return per.where(F.col("visits_est") >= total * share).select("member_id", "visits_est")

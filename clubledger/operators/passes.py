@@ -264,3 +264,19 @@ SELECT pass_id, member_id, start_date, end_date,
        CASE WHEN end_date < start_date THEN 'REVERSED' ELSE 'EMPTY_PERIOD' END AS reason
 FROM passes WHERE end_date <= start_date
 """
+
+
+def revenue_by_pass_type(passes: DataFrame, pass_types: DataFrame) -> DataFrame:
+    """Passes sold and their revenue at catalogue price, per type and month of the start date."""
+    sold = passes.groupBy("type_id", F.trunc("start_date", "month").alias("month")).agg(F.count("*").alias("passes_sold"))
+    types = pass_types.select("type_id", F.col("name").alias("pass_type"), "price")
+    return sold.join(types, "type_id", "left").select(
+        "type_id", "month", "pass_type", "price", "passes_sold",
+        (F.col("price") * F.col("passes_sold").cast("decimal(18,0)")).cast("decimal(20,2)").alias("revenue"))
+
+
+REVENUE_BY_PASS_TYPE_SQL = """
+SELECT s.type_id, s.month, t.name AS pass_type, t.price, s.passes_sold, CAST(t.price * s.passes_sold AS DECIMAL(20,2)) AS revenue
+FROM (SELECT type_id, CAST(date_trunc('month', start_date) AS DATE) AS month, count(*) AS passes_sold FROM passes GROUP BY 1, 2) s
+LEFT JOIN pass_types t ON t.type_id = s.type_id
+"""

@@ -170,3 +170,30 @@ def duplicate_national_ids(members: DataFrame, persons: DataFrame, new_members:
     keyed = allm.join(persons.select("person_id", norm_key("national_id").alias("nid_key")), "person_id", "inner")
     counts = keyed.groupBy("nid_key").agg(F.countDistinct("member_id").alias("holders")).where(F.col("holders") > 1)
     return keyed.join(counts, "nid_key", "inner").join(new_members.select("member_id"), "member_id", "left_semi")
+
+
+def duplicate_new_national_ids(requests: DataFrame, members: DataFrame, persons: DataFrame) -> DataFrame:
+    """Sign-ups whose national id belongs to an existing member or to another sign-up.
+
+    Ids compare without trailing spaces and case. Holders are counted per id
+    before they meet the requests.
+    """
+    key = F.lower(F.rtrim("national_id")).alias("nid")
+    asked = requests.where("national_id IS NOT NULL").select("request_id", "national_id", key)
+    held = members.select("member_id", "person_id").join(persons.select("person_id", key), "person_id").groupBy("nid").agg(
+        F.count_distinct("member_id").alias("existing"))
+    wanted = asked.groupBy("nid").agg(F.count_distinct("request_id").alias("requests"))
+    return asked.join(wanted, "nid").join(held, "nid", "left").select(
+        "request_id", "national_id", F.coalesce("existing", F.lit(0)).alias("existing_members"),
+        (F.col("requests") - 1).alias("other_requests")).where("existing_members > 0 OR other_requests > 0")
+
+
+DUPLICATE_NEW_NATIONAL_IDS_SQL = """
+WITH r AS (SELECT request_id, national_id, lower(rtrim(national_id, ' ')) AS nid FROM member_requests WHERE national_id IS NOT NULL),
+m AS (SELECT m.member_id, lower(rtrim(p.national_id, ' ')) AS nid FROM members m JOIN persons p ON p.person_id = m.person_id)
+SELECT * FROM (
+  SELECT r.request_id, r.national_id,
+         (SELECT count(DISTINCT m.member_id) FROM m WHERE m.nid = r.nid) AS existing_members,
+         (SELECT count(DISTINCT o.request_id) FROM r o WHERE o.nid = r.nid AND o.request_id <> r.request_id) AS other_requests
+  FROM r) WHERE existing_members > 0 OR other_requests > 0
+"""

@@ -7,12 +7,14 @@ They live beside the query code; this module only gathers them by name.
 
 from __future__ import annotations
 
+from .operators import admission as ADM
 from .operators import attendance as A
 from .operators import classes as C
 from .operators import lifecycle as L
 from .operators import members as M
 from .operators import passes as P
 from .operators import quality as Q
+from .operators import registration as REG
 from .streaming import streams as ST
 
 
@@ -42,6 +44,9 @@ def reference_sql() -> dict[str, str]:
         "members_without_current_pass": P.MEMBERS_WITHOUT_CURRENT_PASS_SQL,
         "pass_usage_reconciliation": P.PASS_USAGE_RECONCILIATION_SQL,
         "invalid_pass_periods": P.INVALID_PASS_PERIODS_SQL,
+        "attempt_pass_resolution": ADM.ATTEMPT_PASS_RESOLUTION_SQL,
+        "duplicate_new_national_ids": REG.DUPLICATE_NEW_NATIONAL_IDS_SQL,
+        "revenue_by_pass_type": P.REVENUE_BY_PASS_TYPE_SQL,
         "active_members": M.ACTIVE_MEMBERS_SQL,
         "members_with_age": M.MEMBERS_WITH_AGE_SQL,
         "age_bands": M.AGE_BANDS_SQL,

@@ -19,7 +19,8 @@ from ..session import new_run_dir, shared_dir
 from ..sources.keys import max_key, min_key
 from ..sources.schema import ALL_TABLES, STORED_TABLES
 from ..sources.snapshot import read_snapshot_table, write_and_read, write_many, write_snapshot, write_table
-from ..sources.tables import load_tables
+from ..sources.tables import Tables, load_tables, table_path
+from ..streaming.batches import path_exists
 
 
 def _run(spark: SparkSession, job: str) -> str:
@@ -81,6 +82,12 @@ def admission_daily_summary(spark: SparkSession, path: str) -> DataFrame:
     return ADM.daily_summary(check_in_admission(spark, path, "member"))
 
 
+def _last_history_id(t: Tables) -> int:
+    """Where new history ids go on from: the highest stored one, or 0 while there is no history yet."""
+    stored = path_exists(t.spark, table_path(t.root, "pass_history"))
+    return max_key(t.pass_history, "history_id") if stored else 0
+
+
 def pass_activation(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     """Apply the week's pass sales; writes the passes snapshot and its history."""
     return _pass_activation(spark, path, as_of)[0]
@@ -98,7 +105,7 @@ def _pass_activation(spark: SparkSession, path: str, as_of=None) -> tuple[DataFr
     outcomes, after = L.activate_passes(t.passes, t.pass_requests, t.members, t.pass_types, as_of)
     after = write_and_read(spark, after, f"{run}/passes")
     write_many([
-        (L.pass_history(t.passes, after, as_of, 0, min_key(t.passes, "pass_id")), f"{run}/pass_history", {}),
+        (L.pass_history(t.passes, after, as_of, _last_history_id(t), min_key(t.passes, "pass_id")), f"{run}/pass_history", {}),
         (outcomes, f"{run}/outcomes", {}),
     ])
     return spark.read.parquet(f"{run}/outcomes"), run
@@ -123,7 +130,7 @@ def _nightly_expiry(spark: SparkSession, path: str, as_of=None) -> tuple[DataFra
     t = load_tables(spark, path)
     run = _run(spark, "nightly-expiry")
     after = write_and_read(spark, L.expire_passes(t.passes, as_of, "date"), f"{run}/passes")
-    write_table(L.pass_history(t.passes, after, as_of, 0, min_key(t.passes, "pass_id")), f"{run}/pass_history")
+    write_table(L.pass_history(t.passes, after, as_of, _last_history_id(t), min_key(t.passes, "pass_id")), f"{run}/pass_history")
     return after, run
 
 
@@ -156,7 +163,7 @@ def member_deactivation_cascade(spark: SparkSession, path: str, as_of=None) -> D
     t = load_tables(spark, path)
     run = _run(spark, "deactivation-cascade")
     after = write_and_read(spark, L.cascade_member_deactivation(t.passes, t.members), f"{run}/passes")
-    history = L.pass_history(t.passes, after, as_of, 0, min_key(t.passes, "pass_id")).withColumn(
+    history = L.pass_history(t.passes, after, as_of, _last_history_id(t), min_key(t.passes, "pass_id")).withColumn(
         "action", F.lit("UPDATE")
     )
     write_table(history, f"{run}/pass_history")

@@ -17,7 +17,7 @@ from ..functions.expressions import status_is
 from ..operators import admission as ADM
 from ..sources.keys import max_key, min_key
 from ..sources.schema import SCHEMAS
-from .batches import BatchLog, is_directory
+from .batches import SHARED_TABLES, BatchLog, is_directory
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,10 +67,13 @@ def attendance_stream(check_ins: DataFrame, allowance_days: int = 4) -> DataFram
     )
 
 
-def class_occupancy_stream(enrollments: DataFrame, allowance_days: int = 30) -> DataFrame:
-    """Running count of distinct active enrolments per session (0 possible)."""
-    s = _with_day(enrollments, "enrolled_at", allowance_days).dropDuplicates(["enrollment_id", "day_ts"])
-    return s.groupBy("session_id").agg(
+def class_occupancy_stream(enrollments: DataFrame) -> DataFrame:
+    """Running count of distinct active enrolments per session (0 possible).
+
+    An enrolment counts however late it arrives, so every enrolment id seen is
+    kept as state.
+    """
+    return enrollments.dropDuplicates(["enrollment_id"]).groupBy("session_id").agg(
         F.sum(F.when(status_is("status", "Activa"), 1).otherwise(0)).cast("bigint").alias("enrolled")
     )
 
@@ -196,7 +199,7 @@ def admission_batch_sink(spark: SparkSession, root: str, passes: DataFrame, chec
             new_rows = ADM.accepted_check_ins(outcomes, fresh, base, min_key(fresh, "attempt_id"))
             new_path = log.shared_table_path("check_ins_appended", attempt)
             new_rows.withColumn("day", F.to_date("checked_in_at")).write.partitionBy("day").parquet(new_path)
-            base = max(base, max_key(spark.read.parquet(new_path), "check_in_id"))
+            base = max(base, max_key(spark.read.schema(SHARED_TABLES["check_ins_appended"]).parquet(new_path), "check_in_id"))
         fresh.unpersist()
         log.commit(batch_id, attempt, base)
 

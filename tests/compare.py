@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-from clubledger.sources.schema import ALL_TABLES
+from clubledger.sources.schema import SCHEMAS
 
 
 def data_root() -> str:
@@ -19,7 +19,7 @@ def data_root() -> str:
 
 def duck_connection(path: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in ALL_TABLES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/{name}.parquet')")
     return con
 
