@@ -22,7 +22,14 @@ from ..functions.expressions import (
     ts_lit,
 )
 from ..sources.tables import distinct_rows
-from .common import check_ins_between, check_month_arguments, month_bounds, named_members, visit_stats
+from .common import (
+    check_ins_between,
+    check_month_arguments,
+    join_spread,
+    month_bounds,
+    named_members,
+    visit_stats,
+)
 
 
 def monthly_attendance(check_ins: DataFrame, members: DataFrame, persons: DataFrame, year: int = 2024,
@@ -374,9 +381,9 @@ def new_member_first_visit(members: DataFrame, check_ins: DataFrame,
     """For members who joined since a date: their first visit after joining and the days it took."""
     since = dt.datetime(joined_since.year, joined_since.month, joined_since.day)
     new = members.where(F.col("joined_at") >= ts_lit(since)).select("member_id", "joined_at")
-    visits = check_ins.select("member_id", "checked_in_at").join(new, "member_id", "left_semi")
+    visits = check_ins.select("member_id", "checked_in_at").where(F.col("checked_in_at") >= ts_lit(since))
     first = (
-        visits.join(new, "member_id", "inner")
+        join_spread(visits, new, "member_id", "checked_in_at")
         .where(F.col("checked_in_at") >= F.col("joined_at"))
         .groupBy("member_id")
         .agg(F.min("checked_in_at").alias("first_visit"))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from ..functions.expressions import member_name, status_is, ts_lit
 from ..sources.tables import distinct_rows
 
+#: Parts that the rows of one key are divided into for a join.
+JOIN_PARTS = 16
+
 
 def named_members(members: DataFrame, persons: DataFrame, sep: str = " ") -> DataFrame:
     """Members whose person exists, with ``member_name`` built from the person.
@@ -38,6 +41,17 @@ def check_ins_between(check_ins: DataFrame, lo: dt.datetime | None = None, hi: d
     return distinct_rows(df, "check_in_id")
 
 
+def join_spread(rows: DataFrame, per_key: DataFrame, key: str, by: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``per_key`` (one row per key), with each key's rows spread over several tasks.
+
+    One key may own a large share of ``rows``. They are divided into parts by a
+    hash of ``by``, and every part meets its own copy of the key's row.
+    """
+    part = F.pmod(F.xxhash64(by), F.lit(JOIN_PARTS)).cast("int")
+    copies = per_key.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1))))
+    return rows.withColumn("__part", part).join(copies, [key, "__part"], how).drop("__part")
+
+
 def visit_stats(check_ins: DataFrame, by: str = "member_id") -> DataFrame:
     """``visits``, ``first_visit`` and ``last_visit`` per key over distinct check-ins.
 

@@ -189,12 +189,13 @@ def members_without_current_pass(members: DataFrame, persons: DataFrame, passes:
                                  as_of=None) -> DataFrame:
     """Active members holding no pass valid today, with the end of their latest pass (any state)."""
     today = parse_as_of(as_of).date()
-    holders = passes.where(_valid_on(today)).select("member_id")
-    last_end = passes.groupBy("member_id").agg(F.max("end_date").alias("last_end_date"))
+    held = passes.groupBy("member_id").agg(
+        F.max("end_date").alias("last_end_date"), F.max(_valid_on(today)).alias("has_current")
+    )
     active = named_members(members.where(F.col("active")), persons).select("member_id", "member_name", "email")
     return (
-        active.join(holders, "member_id", "left_anti")
-        .join(last_end, "member_id", "left")
+        active.join(held, "member_id", "left")
+        .where(~F.coalesce("has_current", F.lit(False)))
         .select("member_id", "member_name", "email", "last_end_date")
     )
 
