@@ -130,7 +130,7 @@ def _nightly_expiry(spark: SparkSession, path: str, as_of=None) -> tuple[DataFra
     t = load_tables(spark, path)
     run = _run(spark, "nightly-expiry")
     after = write_and_read(spark, L.expire_passes(t.passes, as_of, "date"), f"{run}/passes")
-    write_table(L.pass_history(t.passes, after, as_of, _last_history_id(t), min_key(t.passes, "pass_id")), f"{run}/pass_history")
+    write_table(L.expiry_history(t.passes, as_of, _last_history_id(t), min_key(t.passes, "pass_id")), f"{run}/pass_history")
     return after, run
 
 
