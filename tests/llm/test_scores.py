@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import collections
+import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from clubledger.llm import domain_score, quality_rules, toxicity
@@ -61,3 +64,31 @@ def test_documents_like_the_target_score_lower(spark):
     score = {r["doc_id"]: r["score"] for r in rows}
     assert score[1] < score[2] and score[3] == score[4] == 0.0
     assert domain_score.score_domain(docs.limit(0), target.limit(0)).count() == 0
+
+
+def test_losses_match_exact_counts(spark, monkeypatch):
+    texts = [prose(i % 50, 40) + " The end " + prose(100 + i, 30) for i in range(120)] + ["the END the end", "alone", None, " "]
+    domain = [prose(3, 40), "the end", None]
+
+    def counts(texts):
+        words = [(t or "").lower().split() for t in texts]
+        return collections.Counter(w for ws in words for w in ws), collections.Counter(p for ws in words for p in zip(ws, ws[1:]))
+
+    models = counts(domain), counts(texts)
+    vocabulary = len(models[0][0] | models[1][0])
+
+    def loss(words, single, pairs):
+        alone = [(single[w] + 1) / (single.total() + vocabulary) for w in words]
+        before = [None, *words[:-1]]
+        return sum(-math.log((pairs[b, w] + 4 * a) / (single[b] + 4)) for b, w, a in zip(before, words, alone)) / max(len(words), 1)
+
+    docs = corpus(spark, texts).withColumn("doc_id", F.col("doc_id") + 2**60)
+    for size in (8_000_000, 5_000):  # one block, and many
+        monkeypatch.setattr(domain_score, "BLOCK_CHARS", size)
+        rows = {r["doc_id"] - 2**60: r for r in domain_score.score_domain(docs, spark.createDataFrame([(t,) for t in domain], "text string")).collect()}
+        assert len(rows) == len(texts)
+        for i, text in enumerate(texts, 1):
+            words = (text or "").lower().split()
+            want = [loss(words, *model) for model in models]
+            assert rows[i]["n_words"] == len(words)
+            assert [rows[i]["target_loss"], rows[i]["corpus_loss"], rows[i]["score"]] == pytest.approx([*want, want[0] - want[1]])
