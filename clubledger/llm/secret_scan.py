@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from .common import KEY, document_key, read
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
+#: An equals sign belongs to a value only as padding at its end; before a value it ends the name.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
 SECRET_WORDS = "key|token|secret|passw|pwd|auth|credential|bearer|signature"
 HARMLESS_WORDS = "commit|sha|md5|hash|checksum|digest|revision|uuid|order|invoice|serial|example|placeholder|isbn|phone|tel"
 #: Common parts of names and paths; what they cover of a candidate was written by people.
@@ -33,7 +34,7 @@ def findings(docs: DataFrame, *columns: str | Column) -> DataFrame:
     found = docs.where(F.col("text").rlike(CANDIDATE)).select(
         *columns, F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values"), F.split("text", CANDIDATE).alias("gaps"))
     context = F.transform("values", lambda value, i: F.struct(
-        value.alias("value"), F.right(F.get("gaps", i), F.lit(40)).alias("before"),
+        value.alias("value"), F.right(F.concat(F.coalesce(F.get("values", i - 1), F.lit("")), F.get("gaps", i)), F.lit(40)).alias("before"),
         F.left(F.get("gaps", i + 1), F.lit(20)).alias("after"), i.alias("place")))
     return found.withColumn("finding", F.explode(context)).drop("values", "gaps").select("*", "finding.*").drop("finding")
 

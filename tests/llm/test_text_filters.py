@@ -86,6 +86,23 @@ def test_secrets_are_replaced_and_checksums_stay(spark):
     assert [texts[i] for i in range(4, 4 + len(odd_texts()))] == odd_texts()
 
 
+def test_values_after_an_equals_sign_are_judged(spark):
+    # All credentials are made up for this test.
+    one, two = "04dbebab91ab85687d33eeaaf9ac699e1188f962", "wJq7rXUtnFEMI7K2MDENGbPxRfiCYzk3mpl5KEY"
+    cases = [(f"api_key={one}", [one]), (f"AUTH_TOKEN={two}==\nPORT=1", [two + "=="]), (f"aws_secret_access_key={two}", [two]),
+             (f"https://www.example.org/a?page=2&token={one}&access_token={two}#top", [one, two]), (f"storage2_secret_access_key={two}=", [two + "="]),
+             (f"checksum={one}", []), ("https://www.example.org/?order_id=2669109448945250&page=2", [])]
+    docs = corpus(spark, [text for text, _ in cases])
+    forest = secret_scan.train_forest(secret_scan.starter_findings(spark))
+    judged = secret_scan.judge_findings(secret_scan.findings(docs, "doc_id"), forest).where("probability >= 0.5").collect()
+    clean = {r["doc_id"]: r["text"] for r in secret_scan.redact_secrets(docs, forest).collect()}
+    for i, (text, secrets) in enumerate(cases, 1):
+        assert sorted(r["value"] for r in judged if r["doc_id"] == i) == sorted(secrets)
+        for secret in secrets:
+            text = text.replace(secret, "<SECRET>")
+        assert clean[i] == text
+
+
 def test_forest_separates_findings_it_has_not_seen(spark):
     labelled = secret_scan.starter_findings(spark, 3000)
     trained = secret_scan.train_forest(labelled.limit(1500))
