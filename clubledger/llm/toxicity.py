@@ -78,16 +78,22 @@ class Voters:
 
 
 def learn_toxicity(sample: DataFrame) -> tuple[Voters, Column]:
-    """Voters, and the probability of toxicity as an expression over their ``hits``, from ``sample(text, label)``."""
+    """Voters, and the probability of toxicity as an expression over their ``hits``, from ``sample(text, label)``.
+
+    Nothing can be learnt from a sample without both labels. Then the seed terms
+    decide alone: one of them makes a text as likely toxic as not, each further
+    one halves the doubt.
+    """
     sample = written(with_terms(sample), "terms")
+    if sample.select("label").distinct().count() < 2:
+        found = F.aggregate("hits", F.lit(0), lambda total, n: total + n)
+        return Voters(list(SEED_TERMS), []), 1 - F.pow(F.lit(0.5), found)
     words = list(dict.fromkeys([*SEED_TERMS, *telling_terms(sample, "words")]))
     voters = Voters(words, telling_terms(sample, "stems"))
     votes = F.transform("hits", lambda n: (n > 0).cast("int"))
     rows = written(voters.hits(sample).withColumn("votes", votes), "votes")
     # At most one row per combination of votes comes to the driver.
     patterns = rows.groupBy("votes").agg(F.count("*").alias("n"), F.avg("label").alias("toxic")).orderBy("votes").collect()
-    if not patterns:
-        return voters, fit_logistic(rows.withColumn("weight", F.lit(1.0)), [], PENALTY, 0.0)
     toxic = posterior(np.array([p["votes"] for p in patterns], float), np.array([p["n"] for p in patterns], float),
                       np.array([p["toxic"] for p in patterns]))
     found = rows.sparkSession.createDataFrame(
@@ -102,8 +108,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> Data
     """``docs(doc_id, text, ...)`` as ``(doc, score)``: each row as a struct, and how likely it is toxic.
 
     Null and empty texts hold no term and get the score of a text without
-    hits. Null labels teach nothing; without labels the seed terms are all
-    that is known and every score is one half.
+    hits. Null labels teach nothing; without labels of both kinds the seed
+    terms are all that is known, and texts without one score zero.
     """
     voters, score = learn_toxicity(labelled_sample(docs, labels, "toxic", held_out))
     return voters.hits(with_terms(docs.select(F.struct("*").alias("doc"), "text"))).select("doc", score.alias("score"))
