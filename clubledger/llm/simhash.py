@@ -129,6 +129,22 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     return dealt.repartition("key").sortWithinPartitions("key").mapInPandas(compare, "a long, b long")
 
 
+def grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fingerprints of all rows, the component of each fingerprint, and the first row of each component.
+
+    The first row has the smallest id, then the smallest hash of its text; rows without an id come last.
+    """
+    hashed = F.pandas_udf(
+        lambda texts: pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64"), "long")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    marked = written(docs.select(row.alias("row"), hashed("text").alias("fingerprint")), "fingerprints")
+    prints = marked.groupBy("fingerprint").agg(F.min("row").alias("first"))
+    found = connected_components(close_pairs(prints.select("fingerprint"), max_bits))
+    named = prints.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint"))
+    return marked, named.select("fingerprint", "component"), named.groupBy("component").agg(F.min("first").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``, one row for each row of ``docs(doc_id, text)``.
 
@@ -138,29 +154,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     other. Rows without an id are linked too, but never name a component
     unless all its rows lack an id: then it is null. Other columns are ignored.
     """
-    hashed = F.pandas_udf(
-        lambda texts: pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64"), "long")
-    marked = written(docs.select("doc_id", hashed("text").alias("fingerprint")), "fingerprints")
-    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    found = connected_components(close_pairs(prints.select("fingerprint"), max_bits))
-    named = prints.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
-    ids = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_print = named.join(ids, "component").select("fingerprint", "component_id")
+    marked, named, firsts = grouped(docs, shingle_words, max_bits)
+    by_print = named.join(firsts, "component").select("fingerprint", F.col("first.doc_id").alias("component_id"))
     return marked.join(by_print, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+        "row.doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs`` without near copies: the smallest id of each group stays.
+    """The rows of ``docs`` without near copies: one row of each group stays.
 
-    Identical rows count as one. An id that stands on several different texts
-    keeps them all if it keeps one; rows without an id cannot be told apart
-    from others in the list of kept ids and stay.
+    It is the one with the smallest id, and among several texts of that id, or
+    where no row of the group has an id, the one with the smallest text hash.
     """
-    kept = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return named.select(docs.columns).union(docs.where("doc_id IS NULL"))
+    firsts = grouped(docs, shingle_words, max_bits)[2].select(
+        F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("first_hash"))
+    return docs.join(firsts, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicate_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -69,10 +69,18 @@ def test_near_copies_are_grouped_and_odd_rows_defined(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     ids = [r["doc_id"] for r in kept.collect()]
-    assert ids.count(1) == 1 and not {2, 3, 6, 7} & set(ids) and ids.count(None) == 2
+    assert ids.count(1) == 1 and not {2, 3, 6, 7} & set(ids) and ids.count(None) == 1
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_with_or_without_ids(spark):
+    same, alone, mixed = prose(50, 300), prose(51, 300), prose(52, 300)
+    rows = [(None, same), (None, same), (None, same.upper()), (None, alone), (None, mixed), (7, mixed), (9, mixed),
+            (7, mixed.upper()), (None, None), (None, ""), (None, " ")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, (r["text"] or "").strip().lower()) for r in kept) == sorted([(0, same), (0, alone), (7, mixed), (0, "")])
+
+
 def brute_force_cuts(texts, length):
     seen = {}
     for data in texts:
