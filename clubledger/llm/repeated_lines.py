@@ -14,6 +14,7 @@ are counted that need not be.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -37,18 +38,17 @@ def line_keys(text: str | None) -> list[bytes]:
     return [line.strip() for line in (text or "").encode().lower().split(b"\n")]
 
 
-def slots_of(keys: list[bytes]) -> np.ndarray:
+def slots_of(keys: list[bytes], slots: int) -> np.ndarray:
     """The two slots of every key, one row each."""
     hashes = np.fromiter(map(xxh64_intdigest, keys), np.uint64, len(keys))
-    return np.stack([hashes % np.uint64(SLOTS), (hashes >> np.uint64(32)) % np.uint64(SLOTS)]).astype(np.int64)
+    return np.stack([hashes % np.uint64(slots), (hashes >> np.uint64(32)) % np.uint64(slots)]).astype(np.int64)
 
 
-def filled_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The slots that each batch of documents fills once and more than once, by piece of the filter."""
-    size = SLOTS // PIECES
+def filled_slots(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The slots that each batch of documents fills once and more than once, by piece of ``size`` slots."""
     for batch in batches:
         keys = [key for text in batch["text"].to_pylist() for key in set(line_keys(text)) if key]
-        slots, times = np.unique(slots_of(keys), return_counts=True)
+        slots, times = np.unique(slots_of(keys, size * PIECES), return_counts=True)
         cuts = np.searchsorted(slots, np.arange(1, PIECES) * size)
         parts = list(zip(np.split((slots % size).astype(np.uint32), cuts), np.split(times > 1, cuts)))
         yield pa.record_batch([pa.array(range(PIECES), pa.int32()),
@@ -57,13 +57,13 @@ def filled_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["piece", "once", "again"])
 
 
-def merged_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def merged_filters(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The second filter of every piece, from the slots of all tasks as they stream in."""
     filters: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
         for piece, once, again in zip(*(column.to_pylist() for column in batch.columns)):
             if piece not in filters:
-                filters[piece] = np.zeros(SLOTS // PIECES, bool), np.zeros(SLOTS // PIECES, bool)
+                filters[piece] = np.zeros(size, bool), np.zeros(size, bool)
             seen, repeated = filters[piece]
             once, again = np.frombuffer(once, np.uint32), np.frombuffer(again, np.uint32)
             repeated[once[seen[once]]] = True
@@ -74,29 +74,30 @@ def merged_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                           ["piece", "bits"])
 
 
-def repeat_filter(docs: DataFrame) -> np.ndarray:
+def repeat_filter(docs: DataFrame, slots: int) -> np.ndarray:
     """One bit per slot, set where lines of two documents met."""
-    sent = docs.select("text").mapInArrow(filled_slots, SENT).repartition("piece")
-    bits = np.zeros((PIECES, SLOTS // PIECES // 8), np.uint8)
-    for piece, part in sent.mapInArrow(merged_filters, "piece int, bits binary").collect():
+    size = slots // PIECES
+    sent = docs.select("text").mapInArrow(partial(filled_slots, size), SENT).repartition("piece")
+    bits = np.zeros((PIECES, size // 8), np.uint8)
+    for piece, part in sent.mapInArrow(partial(merged_filters, size), "piece int, bits binary").collect():
         bits[piece] = np.frombuffer(part, np.uint8)
     return bits.ravel()
 
 
-def suspected_lines(docs: DataFrame) -> DataFrame:
+def suspected_lines(docs: DataFrame, slots: int) -> DataFrame:
     """``(id, text_hash, place, line, first)`` of every line that the filter takes for a repeat.
 
     ``first`` is 1 where the document has the line for the first time.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(repeat_filter(docs))
+    shared = docs.sparkSession.sparkContext.broadcast(repeat_filter(docs, slots))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [line_keys(text) for text in batch["text"].to_pylist()]
             sizes = np.fromiter(map(len, keys), np.int64, len(keys))
             lines = list(chain.from_iterable(keys))
-            slots = slots_of(lines)
-            hit = np.flatnonzero((shared.value[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).all(axis=0))
+            at = slots_of(lines, slots)
+            hit = np.flatnonzero((shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).all(axis=0))
             of = np.repeat(np.arange(len(sizes)), sizes)[hit]
             seen: set[tuple[int, bytes]] = set()
             found = [(doc, at, lines[at]) for doc, at in zip(of.tolist(), hit.tolist()) if lines[at]]
@@ -121,14 +122,14 @@ def without_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
     return pd.Series(kept, dtype=object)
 
 
-def find_repeated_lines(docs: DataFrame, documents: int = 10, keep_first: bool = False) -> DataFrame:
+def find_repeated_lines(docs: DataFrame, documents: int = 10, keep_first: bool = False, slots: int = SLOTS) -> DataFrame:
     """``(id, text_hash, dropped)``: the places of repeated lines, for documents that have any.
 
     A line is repeated if ``documents`` or more hold it, blanks at its ends and
     the case of A-Z aside; empty lines never are. Each row of ``docs`` counts as
     a document. With ``keep_first``, the one with the least id keeps the line.
     """
-    suspects = written(suspected_lines(docs), "suspected-lines")
+    suspects = written(suspected_lines(docs, slots), "suspected-lines")
     common = suspects.groupBy("line").agg(F.sum("first").alias("documents"), F.min(F.struct(*KEY)).alias("owner"))
     found = join_spread(suspects, common.where(F.col("documents") >= documents), "line", "id")
     if keep_first:
@@ -136,14 +137,14 @@ def find_repeated_lines(docs: DataFrame, documents: int = 10, keep_first: bool =
     return found.groupBy(*KEY).agg(F.collect_list("place").alias("dropped"))
 
 
-def drop_repeated_lines(docs: DataFrame, documents: int = 10, keep_first: bool = False) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, documents: int = 10, keep_first: bool = False, slots: int = SLOTS) -> DataFrame:
     """``docs`` without repeated lines, and the number of ``dropped_lines``.
 
-    Texts that lose no line stay as they are, null and empty ones included. A
+    ``slots`` is the size of each filter. Texts that lose no line stay as they are, null and empty ones included. A
     text of repeated lines alone becomes empty. Rows that agree in id and text
     are treated alike.
     """
-    found = find_repeated_lines(docs, documents, keep_first)
+    found = find_repeated_lines(docs, documents, keep_first, slots)
     rows = docs.select(F.struct("*").alias("doc"), *document_key()).join(found, KEY, "left")
     text = F.pandas_udf(without_lines, "string")("doc.text", "dropped")
     return rows.select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "dropped_lines"),
