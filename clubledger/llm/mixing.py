@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.admission_ranked import running_total
+from ..operators.running import running_total
 from ..session import shared_dir
 from .common import KEY, document_key, read, word_count, written
 

@@ -4,6 +4,9 @@ Each run writes its outputs (new snapshots, appended rows, audit history) to
 a fresh folder under the cluster's shared folder (``spark.checkpoint.dir``)
 and returns the job's result read back from what it wrote, so the caller's
 actions never recompute the job. Inputs are never modified.
+
+Jobs that change passes also log the changes. Given the folder of a lasting
+``history``, they all add to that one; otherwise each run keeps its own.
 """
 
 from __future__ import annotations
@@ -12,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import admission as ADM
+from ..operators import history as H
 from ..operators import lifecycle as L
 from ..operators import quality as Q
 from ..operators import registration as REG
+from ..operators.desk import run_desk
 from ..session import new_run_dir, shared_dir
-from ..sources.keys import max_key, min_key
-from ..sources.schema import ALL_TABLES, STORED_TABLES
+from ..sources.keys import max_key, min_key, new_keys
+from ..sources.ledger import Ledger
+from ..sources.schema import ALL_TABLES, SCHEMAS, STORED_TABLES
 from ..sources.snapshot import read_snapshot_table, write_and_read, write_many, write_snapshot, write_table
 from ..sources.tables import Tables, load_tables, table_path
 from ..streaming.batches import path_exists
@@ -82,33 +88,84 @@ def admission_daily_summary(spark: SparkSession, path: str) -> DataFrame:
     return ADM.daily_summary(check_in_admission(spark, path, "member"))
 
 
-def _last_history_id(t: Tables) -> int:
-    """Where new history ids go on from: the highest stored one, or 0 while there is no history yet."""
-    stored = path_exists(t.spark, table_path(t.root, "pass_history"))
-    return max_key(t.pass_history, "history_id") if stored else 0
+def front_desk_week(spark: SparkSession, path: str, closing="2024-06-22 00:00:00", history: str | None = None) -> DataFrame:
+    """Work through the week's pass sales and turnstile attempts in time order, so that a new pass admits its buyer.
+
+    Returns one row per sale and per attempt. Writes the new check-ins, the
+    passes after the week, with those whose last day is before ``closing``
+    retired, and their history.
+    """
+    t = load_tables(spark, path)
+    run = _run(spark, "front-desk-week")
+    requests = L.judge_pass_requests(t.pass_requests, t.members, t.pass_types)
+    requests = write_and_read(spark, requests.withColumn("max_uses", L.type_use_limit(F.col("type_name"))), f"{run}/sales")
+    sales = requests.where(F.col("status") == L.ACCEPTED)
+    attempts = ADM.effective_attempts(t.check_in_attempts)
+    answers, usage = run_desk(attempts, t.passes, t.check_ins, sales=sales)
+    entries = attempts.join(answers, F.col("attempt_id") == F.col("event_id")).select(
+        F.lit("ENTRY").alias("event"), "event_id", "member_id", F.col("effective_at").alias("event_at"), "status", "pass_id", "sale_id")
+    sold = requests.select(F.lit("SALE").alias("event"), F.col("request_id").alias("event_id"), "member_id",
+                           F.col("requested_at").alias("event_at"), "status")
+    events = write_and_read(spark, entries.unionByName(sold, allowMissingColumns=True), f"{run}/events")
+    new_pass = new_keys("sale_id", max_key(t.passes, "pass_id"), min_key(t.pass_requests, "request_id"))
+    created = sales.join(usage.where("sale_id IS NOT NULL").drop("pass_id"), F.col("request_id") == F.col("sale_id")).select(
+        new_pass.alias("pass_id"), "member_id", "type_id", "start_date", "end_date", "max_uses", "used_count", "active")
+    used = ADM.apply_pass_usage(t.passes, usage.select(F.lit("U").alias("kind"), "pass_id", "used_count", "active"))
+    after = write_and_read(spark, L.expire_passes(L.supersede_passes(used, created), closing), f"{run}/passes")
+    accepted = events.where("event = 'ENTRY'").select(
+        F.col("event_id").alias("attempt_id"), "member_id", F.col("event_at").alias("attempted_at"),
+        F.coalesce("pass_id", new_pass).alias("pass_id"), "status")
+    write_table(ADM.accepted_check_ins(accepted, t.check_in_attempts, max_key(t.check_ins, "check_in_id"),
+                                       min_key(t.check_in_attempts, "attempt_id")), f"{run}/check_ins_appended")
+    _append_history(t, history or f"{run}/pass_history", after, closing)
+    return events
+
+
+def pass_ledger(t: Tables, folder: str) -> Ledger:
+    """The pass history: the stored table, if there is one, and what jobs have added in ``folder``."""
+    stored = t.pass_history if path_exists(t.spark, table_path(t.root, "pass_history")) else None
+    return Ledger(t.spark, folder, stored, SCHEMAS["pass_history"])
+
+
+def _append_history(t: Tables, folder: str, after: DataFrame, as_of) -> DataFrame:
+    least = min_key(t.passes, "pass_id")
+    return pass_ledger(t, folder).append(lambda base: L.pass_history(t.passes, after, as_of, base, least))
+
+
+def pass_history_catch_up(spark: SparkSession, path: str, as_of=None, history: str | None = None) -> DataFrame:
+    """Append the entries that the pass history lacks, so that each pass's last entry shows it as stored.
+
+    ``history`` is the folder of the lasting history; run again with the same
+    one, the job appends nothing. By default a run keeps its own.
+    """
+    t = load_tables(spark, path)
+    ledger = pass_ledger(t, history or f"{_run(spark, 'history-catch-up')}/pass_history")
+    return ledger.append(lambda base: H.missing_entries(t.passes, ledger.read(), as_of, base))
+
+
+def passes_at_instant(spark: SparkSession, path: str, at="2024-04-01 00:00:00", history: str | None = None) -> DataFrame:
+    """The passes as they stood at a past moment, read from the pass history (with what ``history`` adds to it)."""
+    t = load_tables(spark, path)
+    return H.passes_at(pass_ledger(t, history).read() if history else t.pass_history, at)
 
 
-def pass_activation(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+def pass_activation(spark: SparkSession, path: str, as_of=None, history: str | None = None) -> DataFrame:
     """Apply the week's pass sales; writes the passes snapshot and its history."""
-    return _pass_activation(spark, path, as_of)[0]
+    return _pass_activation(spark, path, as_of, history)[0]
 
 
-def pass_activation_history(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+def pass_activation_history(spark: SparkSession, path: str, as_of=None, history: str | None = None) -> DataFrame:
     """The audit rows the pass sales append: INSERT per new pass, VENCER per expiry, UPDATE otherwise."""
-    _, run = _pass_activation(spark, path, as_of)
-    return spark.read.parquet(f"{run}/pass_history")
+    return _pass_activation(spark, path, as_of, history)[1]
 
 
-def _pass_activation(spark: SparkSession, path: str, as_of=None) -> tuple[DataFrame, str]:
+def _pass_activation(spark: SparkSession, path: str, as_of, history: str | None) -> tuple[DataFrame, DataFrame]:
     t = load_tables(spark, path)
     run = _run(spark, "pass-activation")
     outcomes, after = L.activate_passes(t.passes, t.pass_requests, t.members, t.pass_types, as_of)
     after = write_and_read(spark, after, f"{run}/passes")
-    write_many([
-        (L.pass_history(t.passes, after, as_of, _last_history_id(t), min_key(t.passes, "pass_id")), f"{run}/pass_history", {}),
-        (outcomes, f"{run}/outcomes", {}),
-    ])
-    return spark.read.parquet(f"{run}/outcomes"), run
+    added = _append_history(t, history or f"{run}/pass_history", after, as_of)
+    return write_and_read(spark, outcomes, f"{run}/outcomes"), added
 
 
 def member_registration(spark: SparkSession, path: str, as_of=None, run_dir: str | None = None) -> DataFrame:
@@ -126,23 +183,23 @@ def member_registration(spark: SparkSession, path: str, as_of=None, run_dir: str
     return outcomes
 
 
-def _nightly_expiry(spark: SparkSession, path: str, as_of=None) -> tuple[DataFrame, str]:
+def _nightly_expiry(spark: SparkSession, path: str, as_of, history: str | None) -> tuple[DataFrame, DataFrame]:
     t = load_tables(spark, path)
     run = _run(spark, "nightly-expiry")
     after = write_and_read(spark, L.expire_passes(t.passes, as_of, "date"), f"{run}/passes")
-    write_table(L.expiry_history(t.passes, as_of, _last_history_id(t), min_key(t.passes, "pass_id")), f"{run}/pass_history")
-    return after, run
+    least = min_key(t.passes, "pass_id")
+    ledger = pass_ledger(t, history or f"{run}/pass_history")
+    return after, ledger.append(lambda base: L.expiry_history(t.passes, as_of, base, least))
 
 
-def nightly_pass_expiry(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+def nightly_pass_expiry(spark: SparkSession, path: str, as_of=None, history: str | None = None) -> DataFrame:
     """Retire passes whose last day is before today; records a VENCER row per expiry."""
-    return _nightly_expiry(spark, path, as_of)[0]
+    return _nightly_expiry(spark, path, as_of, history)[0]
 
 
-def nightly_expiry_history(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+def nightly_expiry_history(spark: SparkSession, path: str, as_of=None, history: str | None = None) -> DataFrame:
     """The audit rows the nightly expiry appends: one VENCER row per retired pass, with its new values."""
-    _, run = _nightly_expiry(spark, path, as_of)
-    return spark.read.parquet(f"{run}/pass_history")
+    return _nightly_expiry(spark, path, as_of, history)[1]
 
 
 def expire_passes_at_instant(spark: SparkSession, path: str, as_of=None) -> DataFrame:
@@ -158,15 +215,14 @@ def enforce_single_active_pass(spark: SparkSession, path: str) -> DataFrame:
     return L.enforce_single_active_pass(load_tables(spark, path).passes)
 
 
-def member_deactivation_cascade(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+def member_deactivation_cascade(spark: SparkSession, path: str, as_of=None, history: str | None = None) -> DataFrame:
     """Deactivate the passes of inactive members; writes the snapshot and UPDATE history rows."""
     t = load_tables(spark, path)
     run = _run(spark, "deactivation-cascade")
     after = write_and_read(spark, L.cascade_member_deactivation(t.passes, t.members), f"{run}/passes")
-    history = L.pass_history(t.passes, after, as_of, _last_history_id(t), min_key(t.passes, "pass_id")).withColumn(
-        "action", F.lit("UPDATE")
-    )
-    write_table(history, f"{run}/pass_history")
+    least = min_key(t.passes, "pass_id")
+    pass_ledger(t, history or f"{run}/pass_history").append(
+        lambda base: L.pass_history(t.passes, after, as_of, base, least).withColumn("action", F.lit("UPDATE")))
     return after
 
 

@@ -120,3 +120,53 @@ def activation(requests: list[dict], members: list[dict], pass_types: list[dict]
         if p["end_date"] < today:
             p["active"] = False
     return out, state
+
+
+def front_desk(requests: list[dict], attempts: list[dict], members: list[dict], pass_types: list[dict],
+               passes: list[dict], check_ins: list[dict], closing: dt.date) -> tuple[dict, list[dict]]:
+    """Sales and entries one by one: {(event, id): (status, pass_id, sale_id)} and the passes after."""
+    member_active = {m["member_id"]: m["active"] for m in members}
+    type_name = {t["type_id"]: t["name"].strip().upper() for t in pass_types}
+    held: dict[int, list[dict]] = {}
+    for p in passes:
+        held.setdefault(p["member_id"], []).append(dict(p, sale_id=None))
+    seen = {(c["member_id"], c["checked_in_at"].date()) for c in check_ins}
+    events = [(r["requested_at"], 0, r["request_id"], r) for r in requests]
+    events += [(a["attempted_at"] or a["received_at"], 1, a["attempt_id"], a) for a in {a["attempt_id"]: a for a in attempts}.values()]
+    out = {}
+    for at, kind, number, e in sorted(events, key=lambda e: e[:3]):
+        mine = held.setdefault(e["member_id"], [])
+        if kind == 0:
+            start, end = e["start_date"], e["end_date"]
+            status = ("MEMBER_NOT_ACTIVE" if not member_active.get(e["member_id"])
+                      else "UNKNOWN_PASS_TYPE" if e["type_id"] not in type_name
+                      else "INVALID_DATES" if start is None or end is None or start > end
+                      else "EMPTY_PERIOD" if start == end else "ACCEPTED")
+            out["SALE", number] = (status, None, None)
+            if status == "ACCEPTED":
+                for p in mine:
+                    p["active"] = False
+                uses = {"DIARIO": 1, "OCHO": 8}.get(type_name[e["type_id"]])
+                mine.append(dict(pass_id=None, sale_id=number, type_id=e["type_id"], start_date=start, end_date=end,
+                                 max_uses=uses, used_count=0, active=True))
+            continue
+        valid = [p for p in mine if p["active"] and p["start_date"] <= at.date() <= p["end_date"]]
+        if not valid:
+            out["ENTRY", number] = ("NO_VALID_PASS", None, None)
+            continue
+        p = min(valid, key=lambda p: (p["end_date"], p["pass_id"] or 0))
+        if p["max_uses"] is not None and p["used_count"] >= p["max_uses"]:
+            status = "NO_USES_LEFT"
+        elif p["type_id"] == 1 and (e["member_id"], at.date()) in seen:
+            status = "ALREADY_USED_TODAY"
+        else:
+            status = "ACCEPTED"
+            seen.add((e["member_id"], at.date()))
+            if p["max_uses"] is not None:
+                p["used_count"] += 1
+                p["active"] = p["used_count"] < p["max_uses"]
+        out["ENTRY", number] = (status, p["pass_id"], p["sale_id"])
+    after = [p for mine in held.values() for p in mine]
+    for p in after:
+        p["active"] = p["active"] and p["end_date"] >= closing
+    return out, after

@@ -63,8 +63,8 @@ def _rows(df):
     return [dict(zip(df.columns, r)) for r in df.collect()]
 
 
-def _judge(spark, a, p, c, scope, strategy):
-    judged = ADM.judge_attempts(a, p, c, scope, strategy=strategy).cache()
+def _judge(spark, a, p, c, scope, order):
+    judged = ADM.judge_attempts(a, p, c, scope, order).cache()
     out = {r["attempt_id"]: (r["member_id"], r["attempted_at"], r["pass_id"], r["status"])
            for r in ADM.admission_outcomes(judged, a).collect()}
     after = {r["pass_id"]: (r["used_count"], r["active"]) for r in ADM.apply_pass_usage(p, judged).collect()}
@@ -72,18 +72,12 @@ def _judge(spark, a, p, c, scope, strategy):
     return out, after
 
 
-@settings(max_examples=12, **SETTINGS)
-@given(ps=pass_rows, ats=attempt_rows, cis=stored_rows, scope=st.sampled_from(["member", "pass"]))
-def test_admission_fold_equals_model(spark, ps, ats, cis, scope):
-    a, p, c = _admission_frames(spark, ps, ats, cis)
-    assert _judge(spark, a, p, c, scope, "fold") == models.admission(_rows(a), _rows(p), _rows(c), scope)
-
-
-@settings(max_examples=4, **SETTINGS)
-@given(ps=pass_rows, ats=attempt_rows, cis=stored_rows, scope=st.sampled_from(["member", "pass"]))
-def test_admission_ranked_equals_model(spark, ps, ats, cis, scope):
+@settings(max_examples=16, **SETTINGS)
+@given(ps=pass_rows, ats=attempt_rows, cis=stored_rows, scope=st.sampled_from(["member", "pass"]),
+       order=st.sampled_from(["effective", "arrival"]))
+def test_admission_equals_model(spark, ps, ats, cis, scope, order):
     a, p, c = _admission_frames(spark, ps, ats, cis)
-    assert _judge(spark, a, p, c, scope, "ranked") == models.admission(_rows(a), _rows(p), _rows(c), scope)
+    assert _judge(spark, a, p, c, scope, order) == models.admission(_rows(a), _rows(p), _rows(c), scope, order)
 
 
 signups = st.lists(
