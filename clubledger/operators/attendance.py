@@ -492,3 +492,34 @@ SELECT m.member_id, m.active, CAST(coalesce(s.visits, 0) AS BIGINT) AS visits, s
 FROM members m JOIN persons p ON p.person_id = m.person_id
 LEFT JOIN s ON s.member_id = m.member_id LEFT JOIN cur ON cur.member_id = m.member_id
 """
+
+
+def visit_retention_cohorts(check_ins: DataFrame) -> DataFrame:
+    """Of the members who first came in a given month, how many came in each month since.
+
+    One pass over the check-ins: each member becomes the set of months they
+    came in, combined before the shuffle. Months without visitors are listed too.
+    """
+    members = check_ins.groupBy("member_id").agg(F.collect_set(month_start("checked_in_at")).alias("months"))
+    came = members.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month")).groupBy("cohort", "month").agg(
+        F.count("*").alias("visitors"))
+    cohorts = came.groupBy("cohort").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "visitors"))).alias("visitors"), F.max("month").alias("last"))
+    # One row per calendar month is left here, so the overall last month needs no partitioning.
+    last = F.max("last").over(Window.partitionBy())
+    months = cohorts.withColumn("last", last).select(
+        "cohort", "visitors", F.posexplode(F.expr("sequence(cohort, last, interval 1 month)")).alias("months_after", "month"))
+    size, visitors = F.col("visitors")[F.col("cohort")], F.coalesce(F.col("visitors")[F.col("month")], F.lit(0))
+    return months.select("cohort", "months_after", size.alias("members"), visitors.alias("visitors"), (visitors / size).alias("share"))
+
+
+VISIT_RETENTION_COHORTS_SQL = """
+WITH v AS (SELECT DISTINCT member_id, CAST(date_trunc('month', checked_in_at) AS DATE) AS month FROM check_ins),
+c AS (SELECT member_id, min(month) AS cohort FROM v GROUP BY 1),
+n AS (SELECT cohort, count(*) AS members FROM c GROUP BY 1),
+m AS (SELECT CAST(unnest(generate_series((SELECT min(month) FROM v), (SELECT max(month) FROM v), INTERVAL 1 MONTH)) AS DATE) AS month),
+a AS (SELECT c.cohort, v.month, count(*) AS visitors FROM c JOIN v ON v.member_id = c.member_id GROUP BY 1, 2)
+SELECT n.cohort, CAST(date_diff('month', n.cohort, m.month) AS INTEGER) AS months_after, n.members,
+       coalesce(a.visitors, 0) AS visitors, coalesce(a.visitors, 0) / n.members AS share
+FROM n JOIN m ON m.month >= n.cohort LEFT JOIN a ON a.cohort = n.cohort AND a.month = m.month
+"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 from .operators import admission as ADM
 from .operators import attendance as A
 from .operators import classes as C
+from .operators import coverage as COV
+from .operators import history as H
 from .operators import lifecycle as L
 from .operators import members as M
 from .operators import passes as P
@@ -72,6 +74,12 @@ def reference_sql() -> dict[str, str]:
         "enrollment_cancellation": L.ENROLLMENT_CANCELLATION_SQL,
         "pass_activation": L.PASS_ACTIVATION_SQL,
         "pass_activation_history": L.PASS_ACTIVATION_HISTORY_SQL,
+        "pass_history_catch_up": H.PASS_HISTORY_CATCH_UP_SQL,
+        "passes_at_instant": H.PASSES_AT_INSTANT_SQL,
+        "check_in_pass_backfill": COV.CHECK_IN_PASS_BACKFILL_SQL,
+        "member_coverage_periods": COV.MEMBER_COVERAGE_PERIODS_SQL,
+        "class_seat_allocation": C.CLASS_SEAT_ALLOCATION_SQL,
+        "visit_retention_cohorts": A.VISIT_RETENTION_COHORTS_SQL,
         "null_violations": Q.NULL_VIOLATIONS_SQL,
         "unique_violations": Q.UNIQUE_VIOLATIONS_SQL,
         "foreign_key_violations": Q.FOREIGN_KEY_VIOLATIONS_SQL,

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import admission as ADM
+from ..operators import coverage as COV
 from ..operators import history as H
 from ..operators import lifecycle as L
 from ..operators import quality as Q
@@ -107,7 +108,10 @@ def front_desk_week(spark: SparkSession, path: str, closing="2024-06-22 00:00:00
     sold = requests.select(F.lit("SALE").alias("event"), F.col("request_id").alias("event_id"), "member_id",
                            F.col("requested_at").alias("event_at"), "status")
     events = write_and_read(spark, entries.unionByName(sold, allowMissingColumns=True), f"{run}/events")
-    new_pass = new_keys("sale_id", max_key(t.passes, "pass_id"), min_key(t.pass_requests, "request_id"))
+    ledger = pass_ledger(t, history or f"{run}/pass_history")
+    # Passes deleted since live on in the history, so their ids are taken too.
+    taken = max(max_key(t.passes, "pass_id"), max_key(ledger.read(), "pass_id"))
+    new_pass = new_keys("sale_id", taken, min_key(t.pass_requests, "request_id"))
     created = sales.join(usage.where("sale_id IS NOT NULL").drop("pass_id"), F.col("request_id") == F.col("sale_id")).select(
         new_pass.alias("pass_id"), "member_id", "type_id", "start_date", "end_date", "max_uses", "used_count", "active")
     used = ADM.apply_pass_usage(t.passes, usage.select(F.lit("U").alias("kind"), "pass_id", "used_count", "active"))
@@ -117,7 +121,8 @@ def front_desk_week(spark: SparkSession, path: str, closing="2024-06-22 00:00:00
         F.coalesce("pass_id", new_pass).alias("pass_id"), "status")
     write_table(ADM.accepted_check_ins(accepted, t.check_in_attempts, max_key(t.check_ins, "check_in_id"),
                                        min_key(t.check_in_attempts, "attempt_id")), f"{run}/check_ins_appended")
-    _append_history(t, history or f"{run}/pass_history", after, closing)
+    least = min_key(t.passes, "pass_id")
+    ledger.append(lambda base: L.pass_history(t.passes, after, closing, base, least))
     return events
 
 
@@ -149,6 +154,20 @@ def passes_at_instant(spark: SparkSession, path: str, at="2024-04-01 00:00:00",
     return H.passes_at(pass_ledger(t, history).read() if history else t.pass_history, at)
 
 
+def check_in_pass_backfill(spark: SparkSession, path: str) -> DataFrame:
+    """Give stored check-ins without a pass the one that covered their day; returns those check-ins.
+
+    Writes the whole ``check_ins`` table, with the rows in question in a folder of their own.
+    """
+    t = load_tables(spark, path)
+    table = f"{_run(spark, 'check-in-backfill')}/check_ins"
+    write_many([
+        (COV.backfill_passes(t.check_ins, t.passes), f"{table}/backfilled=true", {}),
+        (t.check_ins.where(F.col("pass_id").isNotNull()), f"{table}/backfilled=false", {}),
+    ])
+    return COV.backfilled(spark.read.parquet(f"{table}/backfilled=true"))
+
+
 def pass_activation(spark: SparkSession, path: str, as_of=None, history: str | None = None) -> DataFrame:
     """Apply the week's pass sales; writes the passes snapshot and its history."""
     return _pass_activation(spark, path, as_of, history)[0]

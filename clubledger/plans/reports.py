@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import admission as ADM
 from ..operators import attendance as A
 from ..operators import classes as C
+from ..operators import coverage as COV
 from ..operators import members as M
 from ..operators import passes as P
 from ..operators import registration as REG
@@ -227,3 +228,19 @@ def revenue_by_pass_type(spark: SparkSession, path: str) -> DataFrame:
     """Passes sold and their revenue at catalogue price, per pass type and month."""
     t = load_tables(spark, path)
     return P.revenue_by_pass_type(t.passes, t.pass_types)
+
+
+def member_coverage_periods(spark: SparkSession, path: str) -> DataFrame:
+    """Each member's unbroken periods of pass cover and the gaps between them."""
+    return COV.member_coverage_periods(load_tables(spark, path).passes)
+
+
+def class_seat_allocation(spark: SparkSession, path: str) -> DataFrame:
+    """Who holds a seat in each class session and who waits."""
+    t = load_tables(spark, path)
+    return C.class_seat_allocation(t.enrollments, t.class_sessions)
+
+
+def visit_retention_cohorts(spark: SparkSession, path: str) -> DataFrame:
+    """How many members of each first-visit month still come in each later month."""
+    return A.visit_retention_cohorts(load_tables(spark, path).check_ins)

@@ -36,8 +36,9 @@ def test_the_week_equals_a_sequential_run(spark, data_dir, folder, history):
     before = {p["pass_id"]: (p["used_count"], p["active"]) for p in models.read_rows(path, "passes")}
     changed = {p["pass_id"]: state for p in after if p["pass_id"] and (state := (p["used_count"], p["active"])) != before[p["pass_id"]]}
     assert {i: logged[i] for i in changed} == changed
+    known = set(before) | {h["pass_id"] for h in models.read_rows(path, "pass_history")}
     sold = sorted((p["used_count"], p["active"]) for p in after if p["sale_id"])
-    assert sorted(state for i, state in logged.items() if i > max(before)) == sold
+    assert sorted(state for i, state in logged.items() if i not in known) == sold
 
 
 def made_up_week(seed):
