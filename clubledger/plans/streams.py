@@ -35,26 +35,31 @@ def stream_daily_dedup(spark: SparkSession, path: str, run_dir: str | None = Non
 
 # Lateness allowance of the check-in feed on checked_in_at.
 ATTENDANCE_ALLOWANCE_DAYS = 4
+ATTENDANCE_SCHEMA = "member_id long, day date, visits long, first_visit timestamp_ntz, last_visit timestamp_ntz"
 
 
 def stream_attendance(spark: SparkSession, path: str, run_dir: str | None = None) -> DataFrame:
     """Per-member daily visits, first and last entry, from the check-in stream.
 
-    Closed days (past the lateness allowance) are also emitted once each to the
-    run's ``closed`` outputs; the result is the latest value of every
-    (member, day), closed or not.
+    Two queries share the aggregate. One writes each day once, to the run's
+    ``closed`` folder, when the lateness allowance has passed it. The other logs
+    the changing values of days still open. The result is every closed day,
+    and the latest value of the others, which a finite feed never closes.
     """
     run = run_dir or _run(spark, "stream-attendance")
-    ST.run_update_sink(
-        ST.attendance_stream(ST.read_stream(spark, path, "check_ins"), ATTENDANCE_ALLOWANCE_DAYS), run,
-        closing=(["member_id", "day"], ["visits", "first_visit", "last_visit"], ATTENDANCE_ALLOWANCE_DAYS),
-    )
+    columns = ["member_id", "day", "visits", "first_visit", "last_visit"]
+    visits = ST.attendance_stream(ST.read_stream(spark, path, "check_ins"), ATTENDANCE_ALLOWANCE_DAYS)
+    closing = ST.start_closed_sink(visits.select(*columns), run)
+    ST.run_update_sink(visits, run)
+    closing.awaitTermination()
+    closed = spark.read.schema(ATTENDANCE_SCHEMA).parquet(f"{run}/closed")
     updates = ST.BatchLog(spark, f"{run}/sink").read("updates")
     if updates is None:
-        return spark.createDataFrame(
-            [], "member_id long, day date, visits long, first_visit timestamp_ntz, last_visit timestamp_ntz"
-        )
-    return ST.latest_per_key(updates, ["member_id", "day"], ["visits", "first_visit", "last_visit"])
+        return closed
+    last_closed = closed.agg(F.max("day")).first()[0]
+    if last_closed is not None:
+        updates = updates.where(F.col("day").isNull() | (F.col("day") > F.lit(last_closed)))
+    return closed.unionByName(ST.latest_per_key(updates, columns[:2], columns[2:]))
 
 
 def stream_class_occupancy(spark: SparkSession, path: str, run_dir: str | None = None) -> DataFrame:
@@ -70,10 +75,10 @@ def stream_class_occupancy(spark: SparkSession, path: str, run_dir: str | None =
     values = ["capacity", "enrolled", "full"]
     ST.run_update_sink(ST.class_occupancy_stream(ST.read_stream(spark, path, "enrollments")), run, with_capacity,
                        keep_latest=(["session_id"], values))
-    latest = ST.BatchLog(spark, f"{run}/sink").paths("latest")
-    if not latest:
+    latest = ST.BatchLog(spark, f"{run}/sink").last_path("latest")
+    if latest is None:
         return spark.createDataFrame([], "session_id long, capacity int, enrolled long, full boolean")
-    return spark.read.parquet(latest[-1]).select("session_id", *values)
+    return spark.read.parquet(latest).select("session_id", *values)
 
 
 def check_in_admission_stream(spark: SparkSession, path: str, run_dir: str | None = None) -> DataFrame:

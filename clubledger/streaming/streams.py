@@ -79,20 +79,15 @@ def class_occupancy_stream(enrollments: DataFrame) -> DataFrame:
 
 
 def run_update_sink(stream: DataFrame, root: str, transform=None, trigger_once: bool = True,
-                    closing: tuple[list[str], list[str], int] | None = None,
                     keep_latest: tuple[list[str], list[str]] | None = None):
     """Run an update-mode stream into a committed per-batch folder log under ``root``.
 
     Each micro-batch's changed rows (the full current aggregate of each changed
     key) go to ``updates`` with the batch id; a batch already committed is
-    skipped. With ``closing = (keys, values, allowance_days)`` (keys include a
-    ``day`` column), a day is closed once the latest day seen is more than the
-    allowance plus one day past it, and every key of a newly closed day is
-    written once, with its final values, to that batch's ``closed`` output.
-    The latest day seen travels in the commit marker. With ``keep_latest =
-    (keys, values)`` each batch also writes ``latest``, the current value of
-    every key: the previous batch's ``latest`` merged with this batch's
-    changes (for bounded key sets, such as sessions). Returns the query.
+    skipped. With ``keep_latest = (keys, values)`` each batch also writes
+    ``latest``, the current value of every key: the previous batch's ``latest``
+    merged with this batch's changes (for bounded key sets, such as sessions).
+    Returns the query.
     """
     spark = stream.sparkSession
     log = BatchLog(spark, f"{root}/sink")
@@ -106,35 +101,16 @@ def run_update_sink(stream: DataFrame, root: str, transform=None, trigger_once:
         if keep_latest is not None:
             keys, values = keep_latest
             written = spark.read.parquet(f"{attempt}/updates").select(*keys, *values, "batch_id")
-            previous = log.paths("latest")
+            previous = log.last_path("latest")
             merged = written
             if previous:
-                merged = spark.read.parquet(previous[-1]).select(*keys, *values, "batch_id").unionByName(written)
+                merged = spark.read.parquet(previous).select(*keys, *values, "batch_id").unionByName(written)
             latest = merged.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("v"))
             current = latest.select(
                 *keys, *[F.col(f"v.{c}").alias(c) for c in values], F.col("v.batch_id").alias("batch_id")
             )
             current.write.parquet(f"{attempt}/latest")
-        carry = None
-        if closing is not None:
-            keys, values, allowance_days = closing
-            before = log.last_carry()
-            written = spark.read.parquet(f"{attempt}/updates")
-            newest = written.agg(F.max(F.datediff("day", F.lit("1970-01-01").cast("date")))).first()[0]
-            seen = max(x for x in (before, newest) if x is not None) if (before, newest) != (None, None) else None
-            if seen is not None:
-                closed_through = seen - allowance_days - 1
-                closed_before = before - allowance_days - 1 if before is not None else None
-                if closed_before is None or closed_through > closed_before:
-                    earlier = log.read("updates")
-                    updates = written if earlier is None else earlier.unionByName(written)
-                    day_no = F.datediff("day", F.lit("1970-01-01").cast("date"))
-                    newly = day_no <= closed_through
-                    if closed_before is not None:
-                        newly = newly & (day_no > closed_before)
-                    latest_per_key(updates.where(newly), keys, values).write.parquet(f"{attempt}/closed")
-            carry = seen
-        log.commit(batch_id, attempt, carry)
+        log.commit(batch_id, attempt)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint").foreachBatch(
         sink
@@ -146,6 +122,19 @@ def run_update_sink(stream: DataFrame, root: str, transform=None, trigger_once:
     return q
 
 
+def start_closed_sink(stream: DataFrame, root: str, trigger_once: bool = True):
+    """Start writing the rows of a watermarked aggregate to ``root/closed``, each once, when its day closes.
+
+    Append mode leaves closing to the engine: a day's rows leave the state and
+    are written when the watermark passes the day, so a micro-batch costs its
+    own rows and the days it closes, however long the stream has run. Returns
+    the query.
+    """
+    writer = stream.writeStream.format("parquet").outputMode("append").option("path", f"{root}/closed").option(
+        "checkpointLocation", f"{root}/closed_checkpoint")
+    return (writer.trigger(availableNow=True) if trigger_once else writer).start()
+
+
 def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """The most recent emitted value of every key (latest batch wins)."""
     latest = updates.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("v"))
@@ -173,8 +162,8 @@ def admission_batch_sink(spark: SparkSession, root: str, passes: DataFrame, chec
         attempt = log.new_attempt(batch_id)
         fresh = ADM.effective_attempts(batch).select("attempt_id", "day").join(batch, "attempt_id")
         days = [r["day"] for r in fresh.select("day").distinct().collect()]
-        snapshots = log.paths("passes")
-        current = spark.read.parquet(snapshots[-1]) if snapshots else passes
+        snapshot = log.last_path("passes")
+        current = spark.read.parquet(snapshot) if snapshot else passes
         base = log.last_carry()
         if base is None:
             base = max_key(check_ins, "check_in_id")
