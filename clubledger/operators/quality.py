@@ -9,6 +9,10 @@ busy key into one task: foreign keys are checked on the distinct key values
 first (an aggregate that combines map-side) and only the orphan values are
 joined back to the rows; uniqueness is counted per key value with partial
 aggregation.
+
+The audit of whole tables works in two steps: ``broken_keys`` lists the key
+values that break a unique or foreign key, and ``flag_rows`` then marks each row
+with every rule it fails, in one pass over the table.
 """
 
 from __future__ import annotations
@@ -87,18 +91,52 @@ def _union(frames: list[DataFrame], spark) -> DataFrame:
     return reduce(DataFrame.unionByName, frames).distinct()
 
 
+def _null_checks(table: str) -> list[F.Column]:
+    """Per NOT NULL column, the rule's name where the row breaks it, else null."""
+    return [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in (primary_key(table),) + NOT_NULL.get(table, ())]
+
+
+def _width_checks(table: str) -> list[F.Column]:
+    return [F.when(F.length(c) > n, F.lit(f"width:{c}")) for c, n in WIDTHS.get(table, ())]
+
+
+def _failed(checks: list[F.Column]) -> F.Column:
+    """Names of the failed rules among ``checks``."""
+    return F.filter(F.array(*checks), lambda rule: rule.isNotNull())
+
+
+def _repeated_ids(df: DataFrame, pk: str) -> DataFrame:
+    """First-column values that several rows share."""
+    return df.where(F.col(pk).isNotNull()).groupBy(pk).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+
+
+def _unique_key(df: DataFrame, cols: tuple[str, ...]) -> list[F.Column]:
+    """The compared values of a unique key."""
+    types = dict(df.dtypes)
+    return [norm_key(c) if types[c] == "string" else F.col(c) for c in cols]
+
+
+def _clashing_keys(keyed: DataFrame, keys: list[str], pk: str) -> DataFrame:
+    """Values of a unique key that rows with different first columns share."""
+    counted = keyed.select(*keys, pk).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("ids"))
+    return counted.where(F.col("ids") > 1)
+
+
+def _orphans(tables: dict[str, DataFrame], table: str, col: str, ref: str) -> DataFrame:
+    """Non-null values of a reference that the referenced table lacks."""
+    ref_keys = tables[ref].select(F.col(primary_key(ref)).alias(col)).where(F.col(col).isNotNull())
+    return tables[table].select(col).where(F.col(col).isNotNull()).distinct().join(ref_keys, col, "left_anti")
+
+
 def null_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows with a null in a NOT NULL column: one scan per table, an array of failed rules, exploded."""
     frames = []
-    for table, cols in NOT_NULL.items():
+    for table in NOT_NULL:
         if table not in tables:
             continue
         df = tables[table]
         pk = primary_key(table)
-        checks = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in (pk,) + cols]
-        failed = df.select(pk, F.filter(F.array(*checks), lambda x: x.isNotNull()).alias("failed")).where(
-            F.size("failed") > 0
-        )
+        failed = df.select(pk, _failed(_null_checks(table)).alias("failed")).where(F.size("failed") > 0)
         frames.append(_violations(failed.select(pk, F.explode("failed").alias("rule")), table, F.col("rule"), pk))
     return _union(frames, _spark_of(tables))
 
@@ -111,18 +149,11 @@ def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
             continue
         df = tables[table]
         pk = primary_key(table)
-        dup = df.where(F.col(pk).isNotNull()).groupBy(pk).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        frames.append(_violations(dup, table, f"unique:{pk}", pk))
+        frames.append(_violations(_repeated_ids(df, pk), table, f"unique:{pk}", pk))
         for cols in UNIQUE_KEYS.get(table, ()):
-            keyed = df.select(
-                pk, *[(norm_key(c) if dict(df.dtypes)[c] == "string" else F.col(c)).alias(f"k_{c}") for c in cols]
-            ).where(reduce(lambda a, b: a & b, [F.col(f"k_{c}").isNotNull() for c in cols]))
             keys = [f"k_{c}" for c in cols]
-            clashing = (
-                keyed.select(*keys, pk).distinct()
-                .groupBy(*keys).agg(F.count(F.lit(1)).alias("ids"))
-                .where(F.col("ids") > 1)
-            )
+            keyed = df.select(pk, *[value.alias(k) for k, value in zip(keys, _unique_key(df, cols))]).dropna(subset=keys)
+            clashing = _clashing_keys(keyed, keys, pk)
             offenders = keyed.join(clashing, keys, "left_semi")
             frames.append(_violations(offenders, table, "unique:" + ",".join(cols), pk))
     return _union(frames, _spark_of(tables))
@@ -136,10 +167,7 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
             continue
         df = tables[table]
         pk = primary_key(table)
-        ref_keys = tables[ref].select(F.col(primary_key(ref)).alias(col)).where(F.col(col).isNotNull())
-        values = df.select(col).where(F.col(col).isNotNull()).distinct()
-        orphans = values.join(ref_keys, col, "left_anti")
-        offenders = df.select(pk, col).join(orphans, col, "left_semi")
+        offenders = df.select(pk, col).join(_orphans(tables, table, col, ref), col, "left_semi")
         frames.append(_violations(offenders, table, f"foreign_key:{col}", pk))
     return _union(frames, _spark_of(tables))
 
@@ -154,44 +182,78 @@ def check_violations(tables: dict[str, DataFrame]) -> DataFrame:
 def width_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Strings longer than their declared width (code points as stored, never cut)."""
     frames = []
-    for table, widths in WIDTHS.items():
+    for table in WIDTHS:
         if table not in tables:
             continue
         df = tables[table]
         pk = primary_key(table)
-        checks = [F.when(F.length(c) > n, F.lit(f"width:{c}")) for c, n in widths]
-        failed = df.select(pk, F.filter(F.array(*checks), lambda x: x.isNotNull()).alias("failed")).where(
-            F.size("failed") > 0
-        )
+        failed = df.select(pk, _failed(_width_checks(table)).alias("failed")).where(F.size("failed") > 0)
         frames.append(_violations(failed.select(pk, F.explode("failed").alias("rule")), table, F.col("rule"), pk))
     return _union(frames, _spark_of(tables))
 
 
-def data_quality_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every declared rule over the stored tables, as one violation list.
+BROKEN_KEYS_SCHEMA = "id long, other_id long, text string, table_name string, rule string"
+
+
+def _key_rules(df: DataFrame, table: str) -> dict[str, dict[str, F.Column]]:
+    """The unique and foreign keys of a table: rule name to the row's compared values, by column of ``broken_keys``."""
+    types = dict(df.dtypes)
+    pk = primary_key(table)
+    rules = {f"unique:{pk}": {"id": F.col(pk)}}
+    for cols in UNIQUE_KEYS.get(table, ()):
+        names = ["text"] if types[cols[0]] == "string" else ["id", "other_id"]
+        rules["unique:" + ",".join(cols)] = dict(zip(names, _unique_key(df, cols)))
+    return rules | {f"foreign_key:{col}": {"id": F.col(col)} for of, col, _ in FOREIGN_KEYS if of == table}
+
+
+def broken_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Key values that break a unique or foreign key of ``tables``, once per table and rule."""
+    frames = []
+
+    def add(values: DataFrame, table: str, rule: str, names: dict[str, str]) -> None:
+        kinds = {"id": "long", "other_id": "long", "text": "string"}
+        columns = [(F.col(names[c]) if c in names else F.lit(None)).cast(kind).alias(c) for c, kind in kinds.items()]
+        frames.append(values.select(*columns, F.lit(table).alias("table_name"), F.lit(rule).alias("rule")))
+
+    for table, df in tables.items():
+        pk = primary_key(table)
+        add(_repeated_ids(df, pk), table, f"unique:{pk}", {"id": pk})
+        for cols in UNIQUE_KEYS.get(table, ()):
+            rule = "unique:" + ",".join(cols)
+            values = {f"k_{name}": value for name, value in _key_rules(df, table)[rule].items()}
+            keyed = df.select(pk, *[value.alias(k) for k, value in values.items()]).dropna(subset=list(values))
+            add(_clashing_keys(keyed, list(values), pk), table, rule, {k[2:]: k for k in values})
+    for table, col, ref in FOREIGN_KEYS:
+        if table in tables and ref in tables:
+            add(_orphans(tables, table, col, ref), table, f"foreign_key:{col}", {"id": col})
+    return reduce(DataFrame.unionByName, frames)
+
 
-    Each rule family is already distinct and the families' rule names never
-    overlap, so their union needs no further deduplication shuffle.
+def flag_rows(df: DataFrame, table: str, broken: DataFrame, rules: set[str]) -> DataFrame:
+    """``df`` with ``failed_rules``, the names of all rules each row breaks (empty for a clean row).
+
+    ``broken`` is a written table of ``broken_keys``, and ``rules`` names those
+    that this table breaks at all; keys without a fault cost no join.
     """
-    parts = [
-        null_violations(tables),
-        unique_violations(tables),
-        foreign_key_violations(tables),
-        check_violations(tables),
-        width_violations(tables),
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def split_offending_rows(df: DataFrame, table: str, violations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(offending rows, clean rows) of one table, by the row keys its violations name."""
+    checks = _null_checks(table) + _width_checks(table)
+    if table == "class_sessions":
+        checks.append(F.when(F.col("capacity") <= 0, F.lit("check:capacity")))
+    flagged = df
+    for i, (rule, values) in enumerate(_key_rules(df, table).items()):
+        if rule not in rules:
+            continue
+        keys = broken.where((F.col("table_name") == table) & (F.col("rule") == rule)).select(
+            *[F.col(c).alias(f"__{c}_{i}") for c in values], F.col("rule").alias(f"__rule_{i}"))
+        same = reduce(lambda a, b: a & b, [value == F.col(f"__{c}_{i}") for c, value in values.items()])
+        flagged = flagged.join(keys, same, "left")
+        checks.append(F.col(f"__rule_{i}"))
+    return flagged.select(*df.columns, _failed(checks).alias("failed_rules"))
+
+
+def row_violations(flagged: DataFrame, table: str) -> DataFrame:
+    """The violations that ``failed_rules`` names, one row per rule and first-column value."""
     pk = primary_key(table)
-    keys = violations.where(F.col("table_name") == table).select("row_key").distinct()
-    keyed = df.withColumn("__row_key", F.col(pk).cast("string"))
-    cond = keyed["__row_key"].eqNullSafe(keys["row_key"])
-    bad = keyed.join(keys, cond, "left_semi").drop("__row_key")
-    good = keyed.join(keys, cond, "left_anti").drop("__row_key")
-    return bad, good
+    return _violations(flagged.select(pk, F.explode("failed_rules").alias("rule")), table, F.col("rule"), pk).distinct()
 
 
 def _spark_of(tables: dict[str, DataFrame]):

@@ -11,6 +11,8 @@ Jobs that change passes also log the changes. Given the folder of a lasting
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -255,21 +257,26 @@ def enrollment_cancellation(spark: SparkSession, path: str) -> DataFrame:
 
 
 def data_quality_audit(spark: SparkSession, path: str) -> DataFrame:
-    """Every declared rule over the stored tables; quarantines offending rows.
+    """Every declared rule over the stored tables, as one violation list; quarantines offending rows.
 
-    Writes ``violations``, then per table ``quarantine/<table>`` (offending
-    rows) and ``clean/<table>`` (the rest).
+    Writes each table once, under ``tables/<table>``: offending rows with their
+    ``failed_rules`` in the folder ``state=quarantined``, the rest in
+    ``state=clean``. ``violations`` is read off the quarantined rows.
     """
     t = load_tables(spark, path)
     run = _run(spark, "quality-audit")
     tables = {name: getattr(t, name) for name in STORED_TABLES}
-    violations = write_and_read(spark, Q.data_quality_audit(tables), f"{run}/violations")
-    writes = []
-    for name, df in tables.items():
-        bad, good = Q.split_offending_rows(df, name, violations)
-        writes += [(bad, f"{run}/quarantine/{name}", {}), (good, f"{run}/clean/{name}", {})]
-    write_many(writes)
-    return violations
+    write_table(Q.broken_keys(tables), f"{run}/broken_keys")
+    broken = spark.read.schema(Q.BROKEN_KEYS_SCHEMA).parquet(f"{run}/broken_keys")
+    # At most one row per declared rule comes back.
+    faults = {(r["table_name"], r["rule"]) for r in broken.select("table_name", "rule").distinct().collect()}
+    state = F.when(F.size("failed_rules") > 0, "quarantined").otherwise("clean")
+    flagged = {name: Q.flag_rows(df, name, broken, {rule for of, rule in faults if of == name}).withColumn("state", state)
+               for name, df in tables.items()}
+    write_many([(df, f"{run}/tables/{name}", {"split_by": "state"}) for name, df in flagged.items()])
+    found = [Q.row_violations(spark.read.schema(df.schema).parquet(f"{run}/tables/{name}").where("state = 'quarantined'"), name)
+             for name, df in flagged.items()]
+    return write_and_read(spark, reduce(DataFrame.unionByName, found), f"{run}/violations")
 
 
 def snapshot_write(spark: SparkSession, path: str) -> DataFrame:

@@ -191,13 +191,16 @@ def test_audit_quarantines_exactly_the_offending_rows(spark, data_dir):
     violations = jobs.data_quality_audit(spark, folder)
     run = violations.inputFiles()[0].rsplit("/violations/", 1)[0].replace("file:", "")
     t = load_tables(spark, folder)
-    for name in ("members", "check_ins", "passes"):
-        keys = {r["row_key"] for r in violations.where(F.col("table_name") == name).collect()}
-        bad = spark.read.parquet(f"{run}/quarantine/{name}")
-        good = spark.read.parquet(f"{run}/clean/{name}")
-        pk = t.__getattr__(name).columns[0]
-        assert {str(r[pk]) for r in bad.collect()} == keys
-        assert bad.count() + good.count() == getattr(t, name).count()
+    for name in ("members", "check_ins", "passes", "enrollments", "persons"):
+        found = {(r["row_key"], r["rule"]) for r in violations.where(F.col("table_name") == name).collect()}
+        stored = getattr(t, name)
+        bad = spark.read.parquet(f"{run}/tables/{name}/state=quarantined")
+        good = spark.read.parquet(f"{run}/tables/{name}/state=clean")
+        pk = stored.columns[0]
+        assert {(str(r[pk]), rule) for r in bad.collect() for rule in r["failed_rules"]} == found
+        assert not {str(r[pk]) for r in good.collect()} & {key for key, _ in found}
+        both = bad.select(stored.columns).unionByName(good.select(stored.columns))
+        assert sorted(map(repr, both.collect())) == sorted(map(repr, stored.collect()))
 
 
 def test_resolve_pass_picks_earliest_ending_valid_pass(spark):
