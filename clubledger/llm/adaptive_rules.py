@@ -3,6 +3,7 @@
 Fixed cut-offs for symbols or repetition fit one kind of text. Here quartiles
 of each statistic are sketched per language and source (mergeable, one pass),
 and a document fails where it lies far outside its own group's usual range.
+Ranges of small groups lean on those of their language and of all documents.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from .common import WORD, read, written
 
 #: Statistics judged by limits, with the least distance from the quartiles that counts as far.
 JUDGED = {"symbols_per_word": 0.1, "word_length": 1.0, "dup_line_share": 0.2, "repeat_share": 0.2}
-#: Distance in interquartile ranges, and documents a group needs for limits of its own.
-REACH, LEAST_DOCUMENTS = 4.0, 100
+#: Distance in interquartile ranges, and the documents that a wider group's range counts for beside a group's own.
+REACH, WIDER = 4.0, 10
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -54,13 +55,33 @@ def limits() -> list[Column]:
     return ranges
 
 
+def leaning(name: str, low: Column, high: Column) -> Column:
+    """The range of a statistic, averaged with a wider group's by number of documents."""
+    own = F.col(f"{name}_range")
+    mean = lambda narrow, wide: (F.col("documents") * narrow + WIDER * wide) / (F.col("documents") + WIDER)
+    return F.struct(mean(own["low"], low).alias("low"), mean(own["high"], high).alias("high"))
+
+
+def group_limits(sound: DataFrame) -> DataFrame:
+    """``(of_lang, of_source, <statistic>_range...)`` for every language and source of ``sound``."""
+    levels = written(sound.rollup("lang", "source").agg(F.grouping_id().alias("level"), *limits()), "limits")
+    everything = levels.where("level = 3").first()
+    if everything is None:
+        return levels.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *[f"{name}_range" for name in JUDGED])
+    usual = {name: [F.lit(everything[f"{name}_range"][side]) for side in ("low", "high")] for name in JUDGED}
+    languages = levels.where("level = 1").select(
+        F.col("lang").alias("of_lang"), *[leaning(name, *usual[name]).alias(f"{name}_lang") for name in JUDGED])
+    ranges = [leaning(name, F.col(f"{name}_lang")["low"], F.col(f"{name}_lang")["high"]).alias(f"{name}_range") for name in JUDGED]
+    return levels.where("level = 0").join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
+        "of_lang", F.col("source").alias("of_source"), *ranges)
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_words, ..., base_failed, kept)`` for every row of ``docs(doc_id, text, lang, source)``.
 
     Texts under 50 words, or with more than half of their words in repeated
     windows, fail outright and do not shape the limits. Null texts have no
-    words. A null language or source is a group like any other, and groups too
-    small for quartiles of their own are judged by the limits of all documents.
+    words. A null language or source is a group like any other.
     """
     per = lambda count, of: F.col(count) / F.greatest(F.col(of), F.lit(1))
     counted = text_statistics(docs.select("doc_id", "text", "lang", "source"))
@@ -68,16 +89,12 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "base_failed": F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"),
         "symbols_per_word": per("n_symbols", "n_words"), "word_length": per("word_chars", "n_words"),
         "dup_line_share": per("n_dup_lines", "n_words") * 10, "repeat_share": per("n_repeat_words", "n_words")}), "statistics")
-    sound = counted.where("NOT base_failed")
-    overall = sound.agg(*limits()).first()
-    grouped = sound.groupBy(F.col("lang").alias("of_lang"), F.col("source").alias("of_source")).agg(*limits())
-    grouped = grouped.where(F.col("documents") >= LEAST_DOCUMENTS)
+    grouped = group_limits(counted.where("NOT base_failed"))
     judged = counted.join(grouped, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
     kept = ~F.col("base_failed")
     for name in JUDGED:
-        usual = overall[f"{name}_range"] or {"low": None, "high": None}
-        low, high = (F.coalesce(F.col(f"{name}_range")[side], F.lit(usual[side])) for side in ("low", "high"))
-        kept &= F.coalesce(F.col(name).between(low, high), F.lit(True))
+        usual = F.col(f"{name}_range")
+        kept &= F.coalesce(F.col(name).between(usual["low"], usual["high"]), F.lit(True))
     return judged.select("doc_id", *BASE, "base_failed", kept.alias("kept"))
 
 

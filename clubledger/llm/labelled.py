@@ -26,7 +26,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, held_out: Co
     """``(text, label)`` of up to ``most`` labelled documents, chosen by a hash of the id, without ``held_out`` ones."""
     chosen = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out).select(
         "doc_id", F.col(label).cast("double").alias("label"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most)
+    # At most ``most`` ids and labels are broadcast, so that texts stay where they are read.
+    chosen = F.broadcast(chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most))
     return written(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label"), "labelled")
 
 

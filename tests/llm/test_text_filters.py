@@ -149,3 +149,14 @@ def test_limits_follow_the_group(spark):
     rows.append((1000, coded[0], "en", "prose", 0))
     kept = {r["doc_id"]: r["kept"] for r in adaptive_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")).collect()}
     assert not kept.pop(1000) and all(kept.values())
+
+
+def test_limits_do_not_jump_with_the_size_of_a_group(spark):
+    # A group of coded texts is judged alike at 99 and at 100 documents, and its odd one out is found.
+    coded = lambda i: " ".join(w + "$" for w in prose(i, 80).split())
+    plain = [(i, prose(i, 80), "en", "prose") for i in range(300)]
+    for n in (99, 100):
+        rows = plain + [(1000 + i, coded(i), "en", "code") for i in range(n)] + [(5000, coded(7).replace("$", "$" * 12), "en", "code")]
+        kept = {r["doc_id"]: r["kept"] for r in adaptive_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+        assert not kept.pop(5000) and all(kept.values())
+    assert adaptive_rules.judge_quality(spark.createDataFrame(plain, "doc_id long, text string, lang string, source string").limit(0)).count() == 0
