@@ -28,7 +28,7 @@ def test_quality_of_held_out_documents(spark, data_dir):
 
 def test_toxicity_of_held_out_documents(spark, data_dir):
     clean, toxic = held_out_errors(spark, data_dir, toxicity.document_toxicity, "toxic")
-    assert clean <= 0.02 and toxic <= 0.2
+    assert clean <= 0.01 and toxic <= 0.1
 
 
 def test_scores_of_odd_rows_and_without_labels(spark):
@@ -42,6 +42,14 @@ def test_scores_of_odd_rows_and_without_labels(spark):
     assert toxicity.score_toxicity(docs, labels, F.lit(False)).select("doc.*").columns == docs.columns
 
 
+def test_insults_to_the_reader_and_masked_insults_are_patterns(spark):
+    # All insults are made up for this test.
+    cases = {"You are such an idiot!": [1, 0], "what an 1d1ot he is": [0, 1], "s-t-u-p-i-d": [0, 1], "you're a m.o.r.o.n": [0, 1],
+             "He is an idiot, you know": [0, 0], "The clowns came": [0, 0], "Thank you, clown fish": [0, 0], "": [0, 0], None: [0, 0]}
+    rows = spark.createDataFrame([(text, votes) for text, votes in cases.items()], "text string, votes array<int>")
+    assert [r["patterns"] for r in toxicity.with_terms(rows).collect()] == list(cases.values())
+
+
 def test_tree_paths_become_rules():
     tree = """DecisionTreeClassificationModel: depth=2
   If (feature 2 <= 0.5)
