@@ -4,11 +4,10 @@ Every checker returns ``(table_name, rule, row_key)``, one row per distinct
 violation, where ``row_key`` is the offending row's first-column value as
 decimal text. A clean table contributes no rows.
 
-The stored tables are large, so each rule is planned to avoid funnelling one
-busy key into one task: foreign keys are checked on the distinct key values
-first (an aggregate that combines map-side) and only the orphan values are
-joined back to the rows; uniqueness is counted per key value with partial
-aggregation.
+The stored tables are large, so no task holds more of them the larger they get.
+Keys that should be unique hardly combine before a shuffle; their rows are dealt
+by key to as many tasks as their number asks for. Foreign keys are checked on the
+distinct key values first, and only the orphan values are joined back to the rows.
 
 The audit of whole tables works in two steps: ``broken_keys`` lists the key
 values that break a unique or foreign key, and ``flag_rows`` then marks each row
@@ -18,6 +17,7 @@ with every rule it fails, in one pass over the table.
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +71,9 @@ WIDTHS: dict[str, tuple[tuple[str, int], ...]] = {
     "class_types": (("name", 100), ("description", 200)),
 }
 
+#: Rows whose keys one task compares.
+TASK_ROWS = 1_000_000
+
 VIOLATION_COLUMNS = ("table_name", "rule", "row_key")
 
 
@@ -105,9 +108,14 @@ def _failed(checks: list[F.Column]) -> F.Column:
     return F.filter(F.array(*checks), lambda rule: rule.isNotNull())
 
 
-def _repeated_ids(df: DataFrame, pk: str) -> DataFrame:
+def _dealt(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df``, from a table of ``rows`` rows, with equal keys in one task and about ``TASK_ROWS`` rows in each."""
+    return df.repartition(max(1, ceil(rows / TASK_ROWS)), *keys)
+
+
+def _repeated_ids(df: DataFrame, rows: int, pk: str) -> DataFrame:
     """First-column values that several rows share."""
-    return df.where(F.col(pk).isNotNull()).groupBy(pk).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return _dealt(df.select(pk).where(F.col(pk).isNotNull()), rows, pk).groupBy(pk).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 
 def _unique_key(df: DataFrame, cols: tuple[str, ...]) -> list[F.Column]:
@@ -149,10 +157,12 @@ def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
             continue
         df = tables[table]
         pk = primary_key(table)
-        frames.append(_violations(_repeated_ids(df, pk), table, f"unique:{pk}", pk))
+        rows = df.count()
+        frames.append(_violations(_repeated_ids(df, rows, pk), table, f"unique:{pk}", pk))
         for cols in UNIQUE_KEYS.get(table, ()):
             keys = [f"k_{c}" for c in cols]
             keyed = df.select(pk, *[value.alias(k) for k, value in zip(keys, _unique_key(df, cols))]).dropna(subset=keys)
+            keyed = _dealt(keyed, rows, *keys)
             clashing = _clashing_keys(keyed, keys, pk)
             offenders = keyed.join(clashing, keys, "left_semi")
             frames.append(_violations(offenders, table, "unique:" + ",".join(cols), pk))
@@ -217,7 +227,8 @@ def broken_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
     for table, df in tables.items():
         pk = primary_key(table)
-        add(_repeated_ids(df, pk), table, f"unique:{pk}", {"id": pk})
+        rows = df.count()
+        add(_repeated_ids(df, rows, pk), table, f"unique:{pk}", {"id": pk})
         for cols in UNIQUE_KEYS.get(table, ()):
             rule = "unique:" + ",".join(cols)
             values = {f"k_{name}": value for name, value in _key_rules(df, table)[rule].items()}

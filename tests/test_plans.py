@@ -8,8 +8,10 @@ import os
 
 import pytest
 
+from clubledger.operators import quality
 from clubledger.plans import approx, jobs, reports
 from clubledger.oracles import reference_sql
+from clubledger.sources.tables import load_tables
 
 PLAIN_JOBS = ["expire_passes_at_instant", "recompute_pass_status", "enforce_single_active_pass", "null_violations",
               "unique_violations", "foreign_key_violations", "check_violations", "width_violations"]
@@ -58,3 +60,12 @@ def test_distinct_visitors_use_sketches_without_deduplication(spark, folder):
     text = plan_text(approx.approx_daily_unique_visitors(spark, folder))
     assert "approx_count_distinct" in text
     assert text.split("\n\n", 1)[0].count("Exchange") == 1
+
+
+def test_rows_of_a_unique_key_are_dealt_by_their_number(spark, folder, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 100)
+    members = load_tables(spark, folder).members
+    tasks = -(-members.count() // 100)
+    text = plan_text(quality.unique_violations({"members": members}))
+    assert tasks > 8 and "hashpartitioning(member_id#" in text
+    assert text.count(f", {tasks}), REPARTITION_BY_NUM") >= 2
