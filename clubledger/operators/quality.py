@@ -6,8 +6,9 @@ decimal text. A clean table contributes no rows.
 
 The stored tables are large, so no task holds more of them the larger they get.
 Keys that should be unique hardly combine before a shuffle; their rows are dealt
-by key to as many tasks as their number asks for. Foreign keys are checked on the
-distinct key values first, and only the orphan values are joined back to the rows.
+by key to as many tasks as their number asks for. For a foreign key, a task holds
+the referenced keys only and lets the rows that refer to them stream past, however
+many of them share one busy key.
 
 The audit of whole tables works in two steps: ``broken_keys`` lists the key
 values that break a unique or foreign key, and ``flag_rows`` then marks each row
@@ -130,10 +131,11 @@ def _clashing_keys(keyed: DataFrame, keys: list[str], pk: str) -> DataFrame:
     return counted.where(F.col("ids") > 1)
 
 
-def _orphans(tables: dict[str, DataFrame], table: str, col: str, ref: str) -> DataFrame:
-    """Non-null values of a reference that the referenced table lacks."""
+def _orphans(tables: dict[str, DataFrame], table: str, col: str, ref: str, *columns: str) -> DataFrame:
+    """``col`` and ``columns`` of the rows whose non-null reference the referenced table lacks."""
     ref_keys = tables[ref].select(F.col(primary_key(ref)).alias(col)).where(F.col(col).isNotNull())
-    return tables[table].select(col).where(F.col(col).isNotNull()).distinct().join(ref_keys, col, "left_anti")
+    return tables[table].select(col, *columns).where(F.col(col).isNotNull()).join(
+        ref_keys.hint("shuffle_hash"), col, "left_anti")
 
 
 def null_violations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -175,10 +177,8 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     for table, col, ref in FOREIGN_KEYS:
         if table not in tables or ref not in tables:
             continue
-        df = tables[table]
         pk = primary_key(table)
-        offenders = df.select(pk, col).join(_orphans(tables, table, col, ref), col, "left_semi")
-        frames.append(_violations(offenders, table, f"foreign_key:{col}", pk))
+        frames.append(_violations(_orphans(tables, table, col, ref, pk), table, f"foreign_key:{col}", pk))
     return _union(frames, _spark_of(tables))
 
 
@@ -236,7 +236,7 @@ def broken_keys(tables: dict[str, DataFrame]) -> DataFrame:
             add(_clashing_keys(keyed, list(values), pk), table, rule, {k[2:]: k for k in values})
     for table, col, ref in FOREIGN_KEYS:
         if table in tables and ref in tables:
-            add(_orphans(tables, table, col, ref), table, f"foreign_key:{col}", {"id": col})
+            add(_orphans(tables, table, col, ref).distinct(), table, f"foreign_key:{col}", {"id": col})
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -69,3 +69,9 @@ def test_rows_of_a_unique_key_are_dealt_by_their_number(spark, folder, monkeypat
     text = plan_text(quality.unique_violations({"members": members}))
     assert tasks > 8 and "hashpartitioning(member_id#" in text
     assert text.count(f", {tasks}), REPARTITION_BY_NUM") >= 2
+
+
+def test_rows_with_a_foreign_key_are_never_sorted(spark, folder):
+    t = load_tables(spark, folder)
+    text = plan_text(quality.foreign_key_violations({"check_ins": t.check_ins, "members": t.members, "passes": t.passes}))
+    assert "ShuffledHashJoin" in text and "Sort" not in text
