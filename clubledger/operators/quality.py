@@ -233,7 +233,7 @@ def broken_keys(tables: dict[str, DataFrame]) -> DataFrame:
             rule = "unique:" + ",".join(cols)
             values = {f"k_{name}": value for name, value in _key_rules(df, table)[rule].items()}
             keyed = df.select(pk, *[value.alias(k) for k, value in values.items()]).dropna(subset=list(values))
-            add(_clashing_keys(keyed, list(values), pk), table, rule, {k[2:]: k for k in values})
+            add(_clashing_keys(_dealt(keyed, rows, *values), list(values), pk), table, rule, {k[2:]: k for k in values})
     for table, col, ref in FOREIGN_KEYS:
         if table in tables and ref in tables:
             add(_orphans(tables, table, col, ref).distinct(), table, f"foreign_key:{col}", {"id": col})

@@ -75,3 +75,10 @@ def test_rows_with_a_foreign_key_are_never_sorted(spark, folder):
     t = load_tables(spark, folder)
     text = plan_text(quality.foreign_key_violations({"check_ins": t.check_ins, "members": t.members, "passes": t.passes}))
     assert "ShuffledHashJoin" in text and "Sort" not in text
+
+
+def test_the_audit_deals_rows_of_unique_keys_by_their_number(spark, folder, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 100)
+    members = load_tables(spark, folder).members
+    text = plan_text(quality.broken_keys({"members": members}))
+    assert text.count(f", {-(-members.count() // 100)}), REPARTITION_BY_NUM") >= 2
